@@ -11,11 +11,16 @@ from pyspark.sql import functions as F
 def approx_distinct(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null values per column, in one pass.
 
-    Each task keeps one fixed-size sketch per column, whatever the data size.
+    Values are stacked into ``(column_name, value)`` pairs and grouped by
+    column, so each task keeps one fixed-size sketch per column whatever the
+    data size, and the generated aggregation code stays small.
     """
-    agg = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"d{i}") for i, c in enumerate(columns)])
-    rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"d{i}").cast("bigint").alias("approx_distinct")) for i, c in enumerate(columns)]
-    return agg.select(F.inline(F.array(*rows)))
+    pairs = df.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in columns]))
+    )
+    est = pairs.groupBy("column_name").agg(F.approx_count_distinct("v", rsd).cast("bigint").alias("approx_distinct"))
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(est, "column_name", "left").select("column_name", F.coalesce("approx_distinct", F.lit(0)).alias("approx_distinct"))
 
 
 def approx_quantiles(

@@ -42,9 +42,23 @@ def top_areas(incident_rows: DataFrame, k: int = 10) -> DataFrame:
     return fq.top_k(counts, "area_name", k)
 
 
+def relabel_counts(counts: DataFrame, label, out: str, n: str = "n") -> DataFrame:
+    """Counts per raw value -> counts per derived label.
+
+    Text cleaning costs far more than counting, so rows are first counted per
+    raw value (a partial aggregate), the label is derived once per distinct
+    raw value, and the counts are summed per label.
+    """
+    labelled = counts.select(label.alias(out), F.col(n))
+    return labelled.groupBy(out).agg(F.sum(n).cast("bigint").alias(n))
+
+
 def crime_counts(incident_rows: DataFrame) -> DataFrame:
-    described = incident_rows.select(text.clean_description("crm_cd_desc").alias("crime_description"))
-    return fq.count_by(described, ["crime_description"], dropna=True)
+    # A non-null raw text always cleans to a non-null label. Filters are kept
+    # on raw columns: Catalyst pushes predicates on a grouping key below the
+    # aggregate, which would run the costly cleaning once per row again.
+    raw = fq.count_by(incident_rows.select("crm_cd_desc"), ["crm_cd_desc"], dropna=True)
+    return relabel_counts(raw, text.clean_description("crm_cd_desc"), "crime_description")
 
 
 def top_crimes(incident_rows: DataFrame, k: int = 10) -> DataFrame:
@@ -52,10 +66,9 @@ def top_crimes(incident_rows: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_weapons(incident_rows: DataFrame, k: int = 10) -> DataFrame:
-    described = incident_rows.select(
-        text.clean_description(text.fill_missing("weapon_desc")).alias("weapon_description")
-    )
-    return fq.top_k(fq.count_by(described, ["weapon_description"]), "weapon_description", k)
+    raw = fq.count_by(incident_rows.select("weapon_desc"), ["weapon_desc"])
+    counts = relabel_counts(raw, text.clean_description(text.fill_missing("weapon_desc")), "weapon_description")
+    return fq.top_k(counts, "weapon_description", k)
 
 
 def hour_by_gender(incident_rows: DataFrame) -> DataFrame:
@@ -95,18 +108,33 @@ def crime_pareto(incident_rows: DataFrame, percent: int = 75) -> DataFrame:
 
 def delay_mix(incident_rows: DataFrame, k: int = 15) -> DataFrame:
     """Share of each delay category within each of the ``k`` most frequent crimes."""
-    rows = incident_rows.select(
-        text.clean_description("crm_cd_desc").alias("crime_description"),
-        bins.delay_category(bins.report_delay("date_rptd", "date_occ")).alias("delay_category"),
-    ).where(F.col("crime_description").isNotNull())
-    top = fq.top_values(fq.count_by(rows, ["crime_description"]), "crime_description", k)
-    kept = rows.join(F.broadcast(top), "crime_description", "left_semi").where(F.col("delay_category").isNotNull())
-    counts = fq.count_by(kept, ["crime_description", "delay_category"])
-    grid = top.select("crime_description", F.explode(F.array(*[F.lit(x) for x in bins.DELAY_LABELS])).alias("delay_category"))
-    filled = grid.join(counts, ["crime_description", "delay_category"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
-    total = F.sum("n").over(Window.partitionBy("crime_description"))
-    return filled.select(
-        "crime_description", "delay_category", F.when(total > 0, F.col("n") / total).cast("double").alias("share")
+    raw = fq.count_by(
+        incident_rows.where(F.col("crm_cd_desc").isNotNull()).select(
+            "crm_cd_desc", bins.delay_category(bins.report_delay("date_rptd", "date_occ")).alias("delay_category")
+        ),
+        ["crm_cd_desc", "delay_category"],
+    )
+    labelled = raw.select(text.clean_description("crm_cd_desc").alias("crime_description"), "delay_category", "n")
+    cells = labelled.groupBy("crime_description", "delay_category").agg(F.sum("n").alias("n"))
+    # Rank crimes with windows over the small (crime, category) table rather
+    # than a semi join, whose inferred not-null filter on the cleaned label
+    # would be pushed down to the scan and evaluated once per row.
+    crime_total = F.sum("n").over(Window.partitionBy("crime_description"))
+    ranked = cells.withColumn("_total", crime_total).withColumn(
+        "_rank", F.dense_rank().over(Window.orderBy(F.desc("_total"), F.asc("crime_description")))
+    )
+    top = ranked.where(F.col("_rank") <= k)
+    as_map = top.groupBy("crime_description").agg(
+        F.map_from_entries(F.collect_list(F.when(F.col("delay_category").isNotNull(), F.struct("delay_category", "n")))).alias("_m"),
+        F.sum(F.when(F.col("delay_category").isNotNull(), F.col("n"))).alias("_known"),
+    )
+    labels = F.array(*[F.lit(x) for x in bins.DELAY_LABELS])
+    out = as_map.select("crime_description", "_m", "_known", F.explode(labels).alias("delay_category"))
+    n = F.coalesce(F.try_element_at(F.col("_m"), F.col("delay_category")), F.lit(0))
+    return out.select(
+        "crime_description",
+        "delay_category",
+        F.when(F.col("_known") > 0, n / F.col("_known")).cast("double").alias("share"),
     )
 
 
@@ -120,8 +148,9 @@ def slot_month_heatmap(incident_rows: DataFrame) -> DataFrame:
 
 
 def location_weights(incident_rows: DataFrame, k: int = 200) -> DataFrame:
-    rows = incident_rows.select(text.clean_location(text.fill_missing("premis_desc")).alias("crime_location"))
-    return fq.top_k(fq.count_by(rows, ["crime_location"]), "crime_location", k)
+    raw = fq.count_by(incident_rows.select("premis_desc"), ["premis_desc"])
+    counts = relabel_counts(raw, text.clean_location(text.fill_missing("premis_desc")), "crime_location")
+    return fq.top_k(counts, "crime_location", k)
 
 
 def _ages_by_gender(incident_rows: DataFrame) -> DataFrame:

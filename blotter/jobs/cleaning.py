@@ -10,7 +10,7 @@ from blotter.jobs import code_labels, incident_rows, staging
 from blotter.operators.lookup import decode_with
 from blotter.plans import cleaning
 from blotter.session import run_folder
-from blotter.sources import sinks
+from blotter.sources import files, sinks
 
 
 def parse_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,4 +126,4 @@ def clean_csv_export(spark: SparkSession, data_dir: str, ds: str | None = None,
         ds = staging(spark, data_dir).agg(F.max("date_rptd")).first()[0]
     folder = f"{target or run_folder(spark, 'clean_csv_export')}/clean_incidents_{ds}.csv"
     sinks.write_csv_file(clean, folder)
-    return spark.read.schema(clean.schema).option("header", True).csv(folder)
+    return files.read_csv(spark, folder, schema=clean.schema)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.ids import key_tag
 from blotter.jobs import code_labels, staging
+from blotter.operators.sampling import sample_rows
 from blotter.plans import monthly
 from blotter.schema import BUSINESS_COLUMNS, STAGING_COLUMNS
 from blotter.session import run_folder
@@ -95,8 +96,7 @@ def sample_and_tag(spark: SparkSession, data_dir: str, fraction: float = 0.1, se
     task is retried, whatever the partitioning.
     """
     rows = csv_lines.string_rows(lines(spark, data_dir))
-    u = F.pmod(F.xxhash64(F.lit(seed), "file_name", "line_no"), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    kept = rows.where(u < fraction)
+    kept = sample_rows(rows, fraction, seed, key=["file_name", "line_no"])
     return kept.withColumn("tag", key_tag("file_name", "line_no", seed=seed))
 
 

@@ -105,6 +105,11 @@ def pivot_counts(counts: DataFrame, row_keys: Sequence[str], col_key: str, col_v
     return wide.select(*row_keys, *[F.col(str(v)).cast("bigint").alias(name) for v, name in zip(col_values, names)])
 
 
+def unpivot_matrix(matrix: DataFrame, ids: Sequence[str], values: Sequence[str], var: str, value: str) -> DataFrame:
+    """Matrix back to long form, one row per cell; empty cells are kept as null."""
+    return matrix.unpivot(list(ids), list(values), var, value)
+
+
 def histogram(df: DataFrame, value: str, group: Sequence[str], start: int, stop: int, width: int) -> DataFrame:
     """Counts in bins ``[start, start+width)`` .. with the last bin closed at ``stop``.
 

@@ -5,13 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Keep text exactly: no trimming of leading or trailing spaces on write or read.
+CSV_TEXT_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_csv_file(df: DataFrame, folder: str) -> str:
     """Write ``df`` as header CSV (no index column) into ``folder``.
 
     Every task writes its own part file with a header, so the export scales
     with the cluster; readers load the folder as one table.
     """
-    df.write.mode("overwrite").option("header", True).csv(folder)
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .options(**CSV_TEXT_OPTIONS)
+        .csv(folder)
+    )
     return folder
 
 

@@ -126,8 +126,15 @@ def staging_create(spark: SparkSession, data_dir: str, location: str | None = No
     return listing
 
 
-def current_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _current_reports(staging(spark, data_dir), pages(spark, data_dir))
+def current_reports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge staged rows and feed records into the current-reports table keyed by dr_no.
+
+    The table is written under ``target`` and read back; applying the same
+    pages again gives the same table.
+    """
+    folder = target or run_folder(spark, "current_reports")
+    _current_reports(staging(spark, data_dir), pages(spark, data_dir)).write.mode("overwrite").parquet(f"{folder}/current_reports")
+    return spark.read.parquet(f"{folder}/current_reports")
 
 
 def ingest_window(spark: SparkSession, data_dir: str, ds=None, staging_dir: str | None = None) -> DataFrame:

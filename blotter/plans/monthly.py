@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import calendar
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from blotter.functions import periods
 from blotter.plans.cleaning import clean_incidents
 from blotter.schema import BUSINESS_COLUMNS, STAGING_COLUMNS
 from blotter.sources import feed, sinks
-from blotter.sources.staging import new_records, run_window, with_new_ids, window_start
+from blotter.sources.staging import as_date, new_records, with_new_ids
 
 
 def window_pages(pages: DataFrame, ds) -> DataFrame:
@@ -64,13 +67,52 @@ def restart_plan(run_log: DataFrame, pages: DataFrame, size: int = 250) -> DataF
     )
 
 
-def touched_months(ds) -> list:
-    """Report months a run window overlaps (the window spans one calendar month)."""
-    import datetime as dt
+def record_attempt(spark: SparkSession, run_log_dir: str, dag_id: str, ds, try_number: int, state: str, started_at, ended_at=None) -> None:
+    """Append one attempt row to a run-log table folder."""
+    row = [(dag_id, ds, int(try_number), state, started_at, ended_at)]
+    schema = "dag_id string, ds date, try_number int, state string, started_at timestamp_ntz, ended_at timestamp_ntz"
+    spark.createDataFrame(row, schema).write.mode("append").parquet(run_log_dir)
+
+
+def retry_window(
+    spark: SparkSession,
+    plan_row,
+    url: str,
+    staging: DataFrame,
+    staging_append_dir: str,
+    page_size: int = 250,
+) -> DataFrame:
+    """Re-fetch only a failed window's missing pages and stage their new records.
 
-    d = ds if isinstance(ds, dt.date) else dt.date.fromisoformat(str(ds))
-    prev = dt.date(d.year - (d.month == 1), (d.month - 2) % 12 + 1, 1)
-    return [prev, dt.date(d.year, d.month, 1)]
+    ``plan_row`` is one row of :func:`restart_plan`. The fetched pages are
+    read through the paged API source (one task per page); new records are
+    appended with fresh ids exactly as :func:`ingest_window` does.
+    """
+    from blotter.sources import api
+
+    ds = as_date(plan_row["ds"])
+    start_text = month_before(ds).isoformat()
+    pages = plan_row["missing_pages"] or []
+    if not pages:
+        return staging.limit(0).select(*BUSINESS_COLUMNS)
+    records = api.read_window(spark, url, start_text, str(ds), page_size, pages)
+    fresh = with_new_ids(new_records(records, staging), staging)
+    load_dir = f"{staging_append_dir}/ds={ds}/retry={plan_row['last_try'] + 1}"
+    fresh.write.mode("overwrite").parquet(load_dir)
+    return spark.read.parquet(load_dir).select(*BUSINESS_COLUMNS)
+
+
+def month_before(d: dt.date) -> dt.date:
+    """One calendar month earlier, clamped to the month's last day (2024-03-31 -> 2024-02-29)."""
+    y, m = (d.year, d.month - 1) if d.month > 1 else (d.year - 1, 12)
+    return dt.date(y, m, min(d.day, calendar.monthrange(y, m)[1]))
+
+
+def touched_months(ds) -> list:
+    """First days of the report months a run window overlaps."""
+    d = as_date(ds)
+    start = month_before(d)
+    return sorted({dt.date(start.year, start.month, 1), dt.date(d.year, d.month, 1)})
 
 
 def publish_months(

@@ -186,3 +186,11 @@ def test_sample_and_tag(spark, sf001):
     assert out.drop("tag").exceptAll(rows).count() == 0
     again = loading.sample_and_tag(spark, sf001)
     assert sorted(tags) == sorted(r.tag for r in again.select("tag").collect())
+
+
+def test_touched_months():
+    from blotter.plans.monthly import month_before, touched_months
+
+    assert month_before(dt.date(2024, 3, 31)) == dt.date(2024, 2, 29)
+    assert month_before(dt.date(2024, 1, 15)) == dt.date(2023, 12, 15)
+    assert touched_months("2024-04-01") == [dt.date(2024, 3, 1), dt.date(2024, 4, 1)]

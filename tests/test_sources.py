@@ -85,3 +85,23 @@ def test_sample_rows_key_mode_is_stable(spark):
     n = a.count()
     assert abs(n - 2000) <= 4 * (0.09 * 20000) ** 0.5 + 1
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_retry_fetches_only_missing_pages(spark, sf001, scratch):
+    from blotter.plans import monthly
+
+    pages = read_table(spark, sf001, "feed_pages").where("kind = 'data' and status_code = 200 and window_end = '2024-07-01'")
+    raw = [json.loads(r.body) for r in pages.select("body").collect()]
+    records = list({json.dumps(rec, sort_keys=True): rec for body in raw for rec in body}.values())
+    save_responses(f"{scratch}/api", "2024-06-01", "2024-07-01", records, size=100)
+    fetched = api.read_pages(spark, "file://" + f"{scratch}/api", "2024-06-01", "2024-07-01", 100, pages=[1, 2])
+    assert {r.page_no for r in fetched.select("page_no").distinct().collect()} == {1, 2}
+    staging = read_staging(spark, sf001)
+    plan_row = {"ds": dt.date(2024, 7, 1), "last_try": 1, "missing_pages": [0, 1, 2, 3]}
+    added = monthly.retry_window(spark, plan_row, "file://" + f"{scratch}/api", staging, f"{scratch}/loads", page_size=100)
+    assert added.count() > 0
+    grown = staging.unionByName(spark.read.parquet(f"{scratch}/loads").select(*staging.columns))
+    again = monthly.retry_window(spark, plan_row | {"last_try": 2}, "file://" + f"{scratch}/api", grown, f"{scratch}/loads2", page_size=100)
+    assert again.count() == 0
+    monthly.record_attempt(spark, f"{scratch}/run_log", "monthly_incident_load", dt.date(2024, 7, 1), 2, "success", dt.datetime(2024, 7, 2, 3, 0))
+    assert spark.read.parquet(f"{scratch}/run_log").count() == 1

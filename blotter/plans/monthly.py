@@ -137,8 +137,11 @@ def publish_months(
     load_dir = f"{staging_append_dir}/ds={ds}"
     fresh.write.mode("overwrite").parquet(load_dir)
     full = staging.select(*STAGING_COLUMNS).unionByName(spark.read.parquet(load_dir).select(*STAGING_COLUMNS))
-    months = [m.isoformat() for m in touched_months(ds)]
-    touched = full.where(periods.month_period("date_rptd").isin([F.lit(m).cast("date") for m in months]))
+    months = touched_months(ds)
+    after = months[-1].replace(year=months[-1].year + (months[-1].month == 12), month=months[-1].month % 12 + 1)
+    # A plain range on date_rptd, so the scan pushes it down (and prunes report-month partitions).
+    touched = full.where((F.col("date_rptd") >= F.lit(months[0])) & (F.col("date_rptd") < F.lit(after)))
+    months = [m.isoformat() for m in months]
     clean = clean_incidents(touched, code_labels, profile).withColumn("report_month", periods.month_period("date_reported"))
     sinks.overwrite_partitions(clean, clean_dir, ["report_month"])
     written = spark.read.parquet(clean_dir)

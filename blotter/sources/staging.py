@@ -91,13 +91,17 @@ def new_records(records: DataFrame, staging: DataFrame) -> DataFrame:
     return recs.join(existing, cond, "left_anti")
 
 
-def with_new_ids(rows: DataFrame, staging: DataFrame) -> DataFrame:
+def with_new_ids(rows: DataFrame, staging: DataFrame | None = None, base=None) -> DataFrame:
     """Staging-shaped rows with fresh unique ids above the table's current maximum.
 
-    ``monotonically_increasing_id`` is unique without a global sort; the base
-    is a scalar subquery over the table.
+    ``monotonically_increasing_id`` is unique without a global sort. The base
+    is either given (a stream computes it once at start) or a scalar subquery
+    over the table's ``id`` column, the only column that query reads.
     """
-    base = staging.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    if base is None:
+        base = staging.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    else:
+        base = F.lit(int(base))
     out = rows.withColumn("id", base + F.monotonically_increasing_id() + 1)
     return out.select("id", F.lit(None).cast("int").alias("_c0"), *BUSINESS_COLUMNS)
 

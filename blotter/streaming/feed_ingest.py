@@ -12,7 +12,7 @@ from blotter.schema import STAGING_SCHEMA
 from blotter.streaming import file_stream, has_parquet
 
 
-def _batch_writer(spark: SparkSession, staging: DataFrame, state_dir: str):
+def _batch_writer(spark: SparkSession, staging: DataFrame, state_dir: str, base_id: int):
     appended_dir = f"{state_dir}/appended"
     quarantine_dir = f"{state_dir}/quarantine"
 
@@ -21,10 +21,13 @@ def _batch_writer(spark: SparkSession, staging: DataFrame, state_dir: str):
         feed.quarantine(batch, keep_body=True).write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
         records = feed.feed_records(batch, keep=[]).drop("pos")
         known = staging.select(*STAGING_COLUMNS)
+        base = base_id
         if has_parquet(spark, appended_dir):
             earlier = spark.read.parquet(appended_dir).where(F.col("batch_id") != batch_id).select(*STAGING_COLUMNS)
             known = known.unionByName(earlier)
-        fresh = with_new_ids(new_records(records, known), known)
+            # Appended rows are few next to staging, so their max id is cheap to read.
+            base = max(base, earlier.agg(F.max("id")).first()[0] or 0)
+        fresh = with_new_ids(new_records(records, known), base=base)
         fresh.write.mode("overwrite").parquet(f"{appended_dir}/batch_id={batch_id}")
         batch.unpersist()
 
@@ -52,8 +55,10 @@ def start(
     reader = spark.read.option("pathGlobFilter", pattern) if pattern else spark.read
     schema = reader.parquet(pages_folder).schema
     stream = file_stream(spark, pages_folder, schema, pattern, files_per_batch)
+    # The staging maximum is read once per stream start, not once per batch.
+    base_id = staging.agg(F.max("id")).first()[0] or 0
     return (
-        stream.writeStream.foreachBatch(_batch_writer(spark, staging, state_dir))
+        stream.writeStream.foreachBatch(_batch_writer(spark, staging, state_dir, base_id))
         .option("checkpointLocation", f"{state_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -52,6 +52,9 @@ def test_feed_ingest_restart_equals_one_run(spark, sf001, scratch):
     once = feed_ingest.appended(spark, one)
     assert restarted.count() == restarted.distinct().count() > 0
     assert multiset(restarted) == multiset(once)
+    ids = spark.read.parquet(f"{state}/appended").select("id")
+    assert ids.distinct().count() == ids.count()
+    assert ids.agg(F.min("id")).first()[0] > staging.agg(F.max("id")).first()[0]
 
 
 def test_daily_counts_restart_matches_batch(spark, sf001, scratch):

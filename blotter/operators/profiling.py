@@ -118,7 +118,7 @@ def span_summary(df: DataFrame, date_col: str) -> DataFrame:
         days.cast("int").alias("days"),
         F.col("total").cast("bigint").alias("total"),
         F.when(days != 0, F.floor(F.col("total") / days)).cast("bigint").alias("per_day"),
-    ).where(F.col("total") > 0)
+    )
 
 
 def non_empty_columns(df: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from blotter.schema import BUSINESS_COLUMNS, BUSINESS_TYPES, RAW_TEXT_SCHEMA
 
 RECORDS_SCHEMA = T.ArrayType(RAW_TEXT_SCHEMA)
 COUNT_SCHEMA = T.ArrayType(T.StructType([T.StructField("count", T.StringType())]))
+# Standard JSON only: no single-quoted strings, no NaN or Infinity tokens.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def typed_value(text: Column, data_type: T.DataType) -> Column:
@@ -32,12 +34,21 @@ def typed_columns(prefix: str = "") -> list[Column]:
 
 
 def _array_body(body: Column) -> Column:
-    return F.ltrim(body).startswith("[")
+    """Text that opens and closes as one JSON array (a cut-off body fails this)."""
+    return F.ltrim(body).startswith("[") & F.rtrim(body).endswith("]")
+
+
+def parse_records(body: Column) -> Column:
+    return F.from_json(body, RECORDS_SCHEMA, JSON_OPTIONS)
+
+
+def parse_count(body: Column) -> Column:
+    return F.from_json(body, COUNT_SCHEMA, JSON_OPTIONS)
 
 
 def with_records(pages: DataFrame) -> DataFrame:
     """Add ``_records`` (parsed body) and ``_good`` (a usable data page)."""
-    parsed = F.from_json(F.col("body"), RECORDS_SCHEMA)
+    parsed = parse_records(F.col("body"))
     good = (
         (F.col("kind") == "data")
         & (F.col("status_code") == 200)
@@ -68,7 +79,7 @@ def feed_records(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def _valid_count(body: Column) -> Column:
-    parsed = F.from_json(body, COUNT_SCHEMA)
+    parsed = parse_count(body)
     first = F.try_element_at(parsed, F.lit(1))
     return (
         _array_body(body)
@@ -81,7 +92,7 @@ def _valid_count(body: Column) -> Column:
 
 def with_status(pages: DataFrame) -> DataFrame:
     """Add ``reason``: ``http_status``, ``invalid_json`` or null for a usable response."""
-    records = F.from_json(F.col("body"), RECORDS_SCHEMA)
+    records = parse_records(F.col("body"))
     data_ok = _array_body(F.col("body")) & records.isNotNull() & F.forall(records, lambda r: r.isNotNull())
     shape_ok = F.when(F.col("kind") == "count", _valid_count(F.col("body"))).otherwise(data_ok)
     reason = F.when(F.col("status_code") != 200, "http_status").when(~F.coalesce(shape_ok, F.lit(False)), "invalid_json")
@@ -108,7 +119,7 @@ def quarantine(pages: DataFrame, keep_body: bool = False) -> DataFrame:
 def announced_counts(pages: DataFrame) -> DataFrame:
     """Per window_end: the record count of the latest valid status-200 count response."""
     counts = pages.where((F.col("kind") == "count") & (F.col("status_code") == 200) & _valid_count(F.col("body")))
-    value = F.try_element_at(F.from_json("body", COUNT_SCHEMA), F.lit(1))["count"].try_cast("bigint")
+    value = F.try_element_at(parse_count(F.col("body")), F.lit(1))["count"].try_cast("bigint")
     latest = counts.groupBy(F.try_to_date("window_end", "yyyy-MM-dd").alias("window_end")).agg(
         F.max_by(value, F.struct("fetched_at", "request_id")).alias("announced")
     )
@@ -123,7 +134,7 @@ def page_plan(pages: DataFrame, size: int = 50_000) -> DataFrame:
     """
     e = int(0.1 * size)
     counts = pages.where((F.col("kind") == "count") & (F.col("status_code") == 200) & _valid_count(F.col("body")))
-    n = F.try_element_at(F.from_json("body", COUNT_SCHEMA), F.lit(1))["count"].try_cast("bigint")
+    n = F.try_element_at(parse_count(F.col("body")), F.lit(1))["count"].try_cast("bigint")
     planned = counts.select(
         "request_id",
         F.try_to_date("window_end", "yyyy-MM-dd").alias("window_end"),

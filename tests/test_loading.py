@@ -194,3 +194,26 @@ def test_touched_months():
     assert month_before(dt.date(2024, 3, 31)) == dt.date(2024, 2, 29)
     assert month_before(dt.date(2024, 1, 15)) == dt.date(2023, 12, 15)
     assert touched_months("2024-04-01") == [dt.date(2024, 3, 1), dt.date(2024, 4, 1)]
+
+
+def test_non_standard_json_is_quarantined(spark):
+    # Made-up bodies: single quotes, trailing text and a bare NaN are not standard JSON.
+    bad = [
+        page(11, "data", "[{'dr_no': '1'}]"),
+        page(12, "data", GOOD + " trailing"),
+        page(13, "data", '[{"dr_no": "1", "lat": NaN}]'),
+        page(14, "count", "[{'count': '3'}]"),
+    ]
+    df = spark.createDataFrame(bad, PAGE_COLS)
+    assert {r.request_id: r.reason for r in feed.quarantine(df).collect()} == {
+        11: "invalid_json", 12: "invalid_json", 13: "invalid_json", 14: "invalid_json"
+    }
+    assert feed.feed_records(df).count() == 0
+
+
+def test_span_summary_of_empty_table_is_one_row(spark):
+    from blotter.operators.profiling import span_summary
+
+    empty = spark.createDataFrame([], "d date")
+    rows = span_summary(empty, "d").collect()
+    assert len(rows) == 1 and rows[0].total == 0 and rows[0].first_date is None

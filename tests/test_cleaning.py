@@ -1,6 +1,5 @@
 """The clean incident table: schema, profiles, plan shape and partition independence."""
 
-from pyspark.sql import functions as F
 
 from blotter.jobs import cleaning as jobs
 from blotter.plans import cleaning

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from blotter.functions import bins, codes, periods, text, times
 from blotter.functions.names import display_name, warehouse_name

@@ -5,7 +5,6 @@ import datetime as dt
 import io
 import json
 
-import pytest
 from pyspark.sql import functions as F
 
 from blotter.schema import BUSINESS_COLUMNS, BUSINESS_TYPES, STAGING_COLUMNS

@@ -4,7 +4,6 @@ import datetime as dt
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from blotter.operators import forecast as fc
 from blotter.operators import timeseries as ts

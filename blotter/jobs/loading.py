@@ -106,9 +106,14 @@ def staging_snapshot(spark: SparkSession, data_dir: str, target: str | None = No
 
 
 def staging_compact(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the compacted staging table as a new table version and return it."""
+    """Write the compacted staging table as a new table version and return it.
+
+    The new version is partitioned by report month, so run-window reads
+    prune to the two months a window touches.
+    """
     folder = target or run_folder(spark, "staging_compact")
-    stg.compact(staging(spark, data_dir)).write.mode("overwrite").parquet(f"{folder}/crime_staging")
+    compacted = stg.by_report_month(stg.compact(staging(spark, data_dir)))
+    compacted.write.mode("overwrite").partitionBy(stg.REPORT_MONTH).parquet(f"{folder}/crime_staging")
     return spark.read.parquet(f"{folder}/crime_staging").select(*STAGING_COLUMNS)
 
 

@@ -37,11 +37,20 @@ def area_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.keyed_forecast(incident_rows(spark, data_dir), ["area"]).select("area", "period", "actual", "predictions")
 
 
+def _keyed_accuracy(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
+    out = forecasting.keyed_forecast(incident_rows(spark, data_dir), [key])
+    status = out.groupBy(key).agg(F.max("status").alias("status"))
+    return status.join(fc.accuracy(out, [key]), key, "left")
+
+
 def area_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-area in-sample MAPE and accuracy of :func:`area_forecast`."""
-    out = forecasting.keyed_forecast(incident_rows(spark, data_dir), ["area"])
-    status = out.groupBy("area").agg(F.max("status").alias("status"))
-    return status.join(fc.accuracy(out, ["area"]), "area", "left")
+    """Per-area in-sample MAPE and accuracy of :func:`area_forecast`, with each fit's status."""
+    return _keyed_accuracy(spark, data_dir, "area")
+
+
+def crime_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-crime-code in-sample MAPE and accuracy of :func:`crime_forecast`, with each fit's status."""
+    return _keyed_accuracy(spark, data_dir, "crm_cd")
 
 
 def crime_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

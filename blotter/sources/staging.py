@@ -19,6 +19,15 @@ from blotter.schema import BUSINESS_COLUMNS, STAGING_COLUMNS, STAGING_SCHEMA, ty
 from blotter.sources.tables import conform
 
 
+# Partition column of stored staging and clean tables: first day of the report month.
+REPORT_MONTH = "report_month"
+
+
+def by_report_month(df: DataFrame, date_col: str = "date_rptd") -> DataFrame:
+    """Add the report-month partition column."""
+    return df.withColumn(REPORT_MONTH, F.trunc(F.col(date_col), "month"))
+
+
 def staging_ddl() -> str:
     parts = []
     for f in STAGING_SCHEMA.fields:
@@ -51,7 +60,11 @@ def run_window(staging: DataFrame, ds, date_col: str = "date_rptd") -> DataFrame
     partitioned by report month).
     """
     d = F.lit(ds).cast("date")
-    return staging.where(F.col(date_col).between(window_start(ds), d))
+    window = staging.where(F.col(date_col).between(window_start(ds), d))
+    if REPORT_MONTH in staging.columns:
+        # Stored by report month: the same range on the partition column prunes folders.
+        window = window.where(F.col(REPORT_MONTH).between(F.trunc(window_start(ds), "month"), F.trunc(d, "month")))
+    return window
 
 
 def range_count(staging: DataFrame, a=None, b=None) -> DataFrame:

@@ -216,3 +216,15 @@ def test_span_summary_of_empty_table_is_one_row(spark):
     empty = spark.createDataFrame([], "d date")
     rows = span_summary(empty, "d").collect()
     assert len(rows) == 1 and rows[0].total == 0 and rows[0].first_date is None
+
+
+def test_run_window_prunes_report_month_partitions(spark, sf001, scratch):
+    staging = stg.by_report_month(read_staging(spark, sf001))
+    staging.write.partitionBy(stg.REPORT_MONTH).parquet(f"{scratch}/staging")
+    stored = spark.read.parquet(f"{scratch}/staging")
+    window = stg.run_window(stored, "2024-03-01")
+    plan = window._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(report_month" in plan
+    want = stg.run_window(read_staging(spark, sf001), "2024-03-01")
+    assert window.select(*STAGING_COLUMNS).exceptAll(want).count() == 0
+    assert window.count() == want.count()

@@ -38,9 +38,7 @@ def area_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _keyed_accuracy(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
-    out = forecasting.keyed_forecast(incident_rows(spark, data_dir), [key])
-    status = out.groupBy(key).agg(F.max("status").alias("status"))
-    return status.join(fc.accuracy(out, [key]), key, "left")
+    return fc.accuracy(forecasting.keyed_forecast(incident_rows(spark, data_dir), [key]), [key])
 
 
 def area_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

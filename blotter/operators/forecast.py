@@ -126,12 +126,16 @@ def forecast(
     value: str = "value",
     horizon: int = 7,
     orders: Orders = Orders(),
+    log_counts: bool = True,
 ) -> DataFrame:
     """``(keys..., period, actual, predictions, status)`` for each series plus ``horizon`` months.
 
     ``series`` holds one row per key and consecutive month. Each key is fitted
     on its own with ``applyInPandas``; a series too short for the orders gets
-    status ``too_short`` and null predictions instead of an error.
+    status ``too_short`` and null predictions instead of an error. With
+    ``log_counts`` the model is fitted to ``log(1 + value)`` and predictions
+    are transformed back, which keeps sparse count series (a few incidents a
+    month) from dominating the fit and keeps forecasts non-negative.
     """
     keys = list(keys)
     key_fields = [f for f in series.schema.fields if f.name in keys]
@@ -141,7 +145,11 @@ def forecast(
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("period")
         y = pdf[value].astype("float64").to_numpy()
-        preds, status = fit_predict(y, orders, horizon)
+        if log_counts:
+            preds, status = fit_predict(np.log1p(np.maximum(y, 0.0)), orders, horizon)
+            preds = np.expm1(preds)
+        else:
+            preds, status = fit_predict(y, orders, horizon)
         periods_ = list(pdf["period"])
         last = periods_[-1]
         periods_ += [_add_months(last, h) for h in range(1, horizon + 1)]
@@ -168,8 +176,14 @@ def accuracy(forecasts: DataFrame, keys: Sequence[str], actual: str = "actual",
     """In-sample MAPE and ``round(100 - MAPE, 2)`` per key over months with both values.
 
     Months with a zero actual are skipped (the percentage error is undefined).
+    One aggregate pass; when the table has a ``status`` column, each key's
+    fit status comes along.
     """
-    both = forecasts.where(F.col(actual).isNotNull() & F.col(predicted).isNotNull() & (F.col(actual) != 0))
-    ape = F.abs(F.col(actual) - F.col(predicted)) / F.col(actual)
-    agg = both.groupBy(*keys).agg(F.count(F.lit(1)).alias("months_scored"), (F.lit(100.0) * F.avg(ape)).alias("mape"))
+    scored = F.col(actual).isNotNull() & F.col(predicted).isNotNull() & (F.col(actual) != 0)
+    ape = F.when(scored, F.abs(F.col(actual) - F.col(predicted)) / F.col(actual))
+    aggs = []
+    if "status" in forecasts.columns:
+        aggs.append(F.max("status").alias("status"))
+    aggs += [F.count(ape).alias("months_scored"), (F.lit(100.0) * F.avg(ape)).alias("mape")]
+    agg = forecasts.groupBy(*keys).agg(*aggs)
     return agg.withColumn("accuracy", F.round(F.lit(100.0) - F.col("mape"), 2))

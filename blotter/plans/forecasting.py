@@ -35,15 +35,19 @@ def keyed_forecast(incident_rows: DataFrame, keys: Sequence[str], horizon: int =
 
 
 def rate_forecast(incident_rows: DataFrame, horizon: int = 7, orders: fc.Orders = fc.Orders()) -> DataFrame:
-    """The published forecast table: month_year, sl_no, crime_rate, predictions (and status)."""
-    rate = monthly_rate(incident_rows).select("period", F.col("crime_rate").alias("value"))
-    out = fc.forecast(rate, [], "value", horizon, orders)
+    """The published forecast table: month_year, sl_no, crime_rate, predictions (and status).
+
+    The model is fitted to the monthly counts; counts and predictions are then
+    both scaled to the per-100,000 rate.
+    """
+    counts = monthly_rate(incident_rows).select("period", F.col("crime_count").cast("double").alias("value"))
+    out = fc.forecast(counts, [], "value", horizon, orders)
     numbered = ts.sequence_number(out, [])
     return numbered.select(
         periods.month_label("period").alias("month_year"),
         "sl_no",
-        F.col("actual").alias("crime_rate"),
-        "predictions",
+        periods.per_capita_rate("actual", POPULATION, RATE_BASE).alias("crime_rate"),
+        periods.per_capita_rate("predictions", POPULATION, RATE_BASE).alias("predictions"),
         "status",
     )
 
@@ -51,5 +55,4 @@ def rate_forecast(incident_rows: DataFrame, horizon: int = 7, orders: fc.Orders
 def rate_accuracy(forecast_table: DataFrame, orders: fc.Orders = fc.Orders()) -> DataFrame:
     """In-sample accuracy of the published forecast: months scored, MAPE, accuracy, status."""
     scored = fc.accuracy(forecast_table, [], "crime_rate", "predictions")
-    status = forecast_table.agg(F.max("status")).scalar()
-    return scored.select("months_scored", "mape", "accuracy", status.alias("status"), F.lit(orders.label()).alias("orders"))
+    return scored.select("months_scored", "mape", "accuracy", "status", F.lit(orders.label()).alias("orders"))

@@ -57,3 +57,16 @@ def test_csv_export_has_no_index_column(spark, sf001, scratch):
     header = spark.read.text(f"{scratch}/clean_incidents_2024-03-01.csv").first().value
     assert header.split(",") == CLEAN_NAMES
     assert back.count() == jobs.clean_incidents(spark, sf001).count()
+
+
+def test_report_suite_matches_single_reports(spark, sf001, scratch):
+    from blotter.jobs import reports as report_jobs
+    from blotter.plans import suite
+
+    written = suite.run_reports(
+        spark, read_staging(spark, sf001), read_table(spark, sf001, "code_labels"), scratch, names=["top_crimes", "delay_mix", "by_descent"]
+    )
+    for name, folder in written.items():
+        got = spark.read.parquet(folder)
+        want = getattr(report_jobs, name)(spark, sf001)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, name

@@ -30,7 +30,24 @@ def title_case(c, profile: str = "analysis") -> Column:
     check_profile(profile)
     if profile == "etl":
         return F.initcap(F.trim(_col(c)))
-    runs = F.regexp_extract_all(strip_all_whitespace(c), F.lit(r"(\p{L}+|\P{L}+)"), 1)
+    trimmed = strip_all_whitespace(c)
+    # initcap starts words only after a space, so a marker and a space go in
+    # front of every letter that follows a non-letter, initcap capitalises
+    # those letters, and the inserted pairs come out again. Every step is a
+    # code-generated built-in; text that already holds the marker takes the
+    # slower per-run path instead, so no input is ever misread.
+    marked = F.regexp_replace(trimmed, r"(\P{L})(\p{L})", "$1" + _MARK + " $2")
+    fast = F.replace(F.initcap(marked), F.lit(_MARK + " "), F.lit(""))
+    return F.when(trimmed.contains(_MARK), _title_by_runs(trimmed)).otherwise(fast)
+
+
+# A private-use character: it never occurs in ordinary text.
+_MARK = "\ue000"
+
+
+def _title_by_runs(trimmed: Column) -> Column:
+    """Title case run by run: letter runs get an upper-case first letter."""
+    runs = F.regexp_extract_all(trimmed, F.lit(r"(\p{L}+|\P{L}+)"), 1)
     cased = F.transform(
         runs,
         lambda r: F.when(

@@ -164,3 +164,11 @@ def test_names():
     assert display_name("part_1_2") == "Part 1-2"
     assert display_name("delay_time") == "Delay"
     assert warehouse_name("Part 1-2") == "Part_1_2"
+
+
+def test_title_case_text_holding_the_marker(spark):
+    # Made-up text that contains the private-use character the fast path uses.
+    vals = ["ab\ue000 cd-ef", "x\ue000y"]
+    got = apply(spark, vals, text.title_case("x"))
+    assert got["ab\ue000 cd-ef"] == "Ab\ue000 Cd-Ef"
+    assert got["x\ue000y"] == "X\ue000Y"

@@ -69,7 +69,7 @@ def test_staging_window_clamps_month_end(spark):
 
 
 def python_csv_rows(lines):
-    """Brute-force reference parse of extract lines with Python's csv module."""
+    """Brute-force parse of extract lines with Python's csv module."""
     by_file = {}
     for r in lines:
         by_file.setdefault(r.file_name, []).append(r)

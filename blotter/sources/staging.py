@@ -93,6 +93,14 @@ def new_records(records: DataFrame, staging: DataFrame) -> DataFrame:
     matches unique keys and a hot group of copies cannot skew it.
     """
     recs = incidents(records)
+    if REPORT_MONTH in staging.columns:
+        # Stored by report month: read only the months the records carry. The
+        # list has one entry per calendar month, so it is small by nature.
+        months = [r[0] for r in recs.select(F.trunc("date_rptd", "month")).distinct().collect()]
+        keep = F.col(REPORT_MONTH).isin([m for m in months if m is not None])
+        if None in months:
+            keep = keep | F.col(REPORT_MONTH).isNull()
+        staging = staging.where(keep)
     dates = recs.select("date_rptd").distinct()
     existing = staging.select(*BUSINESS_COLUMNS).join(
         bounded_broadcast(dates.withColumnRenamed("date_rptd", "_d"), DATES_BROADCAST_MAX_ROWS),

@@ -228,3 +228,16 @@ def test_run_window_prunes_report_month_partitions(spark, sf001, scratch):
     want = stg.run_window(read_staging(spark, sf001), "2024-03-01")
     assert window.select(*STAGING_COLUMNS).exceptAll(want).count() == 0
     assert window.count() == want.count()
+
+
+def test_new_records_same_on_partitioned_staging(spark, sf001, scratch):
+    from blotter.plans import monthly
+
+    pages = read_table(spark, sf001, "feed_pages")
+    staging = read_staging(spark, sf001)
+    stg.by_report_month(staging).write.partitionBy(stg.REPORT_MONTH).parquet(f"{scratch}/staging")
+    stored = spark.read.parquet(f"{scratch}/staging")
+    a = monthly.ingest_window(pages, staging, "2024-04-01")
+    b = monthly.ingest_window(pages, stored, "2024-04-01")
+    assert a.count() == b.count() > 0
+    assert a.exceptAll(b).count() == 0

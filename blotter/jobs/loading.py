@@ -174,6 +174,10 @@ def monthly_publish(spark: SparkSession, data_dir: str, ds=None, target: str | N
     if ds is None:
         ds = monthly.latest_window(all_pages)
     folder = target or run_folder(spark, "monthly_publish")
-    return monthly.publish_months(
-        spark, all_pages, staging(spark, data_dir), code_labels(spark, data_dir), ds, f"{folder}/staging_loads", f"{folder}/clean"
-    )
+    loads = f"{folder}/staging_loads"
+    current = staging(spark, data_dir).select(*STAGING_COLUMNS)
+    if has_parquet(spark, loads):
+        # Earlier runs' loads count as staged; this run date's own load is replaced.
+        earlier = spark.read.parquet(loads).where(F.col("ds") != F.lit(str(ds)).cast("date"))
+        current = current.unionByName(earlier.select(*STAGING_COLUMNS))
+    return monthly.publish_months(spark, all_pages, current, code_labels(spark, data_dir), ds, loads, f"{folder}/clean")

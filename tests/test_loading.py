@@ -241,3 +241,21 @@ def test_new_records_same_on_partitioned_staging(spark, sf001, scratch):
     b = monthly.ingest_window(pages, stored, "2024-04-01")
     assert a.count() == b.count() > 0
     assert a.exceptAll(b).count() == 0
+
+
+def test_monthly_publish_runs_compose(spark, sf001, scratch):
+    from blotter.jobs import loading
+
+    first = loading.monthly_publish(spark, sf001, ds="2024-05-01", target=scratch).count()
+    again = loading.monthly_publish(spark, sf001, ds="2024-05-01", target=scratch).count()
+    assert first == again > 0
+    loading.monthly_publish(spark, sf001, ds="2024-06-01", target=scratch)
+    loads = spark.read.parquet(f"{scratch}/staging_loads").drop("ds")
+    business = loads.select(*BUSINESS_COLUMNS)
+    # Windows share their boundary day; a record is staged once across runs.
+    assert business.count() == business.distinct().count()
+    ids = loads.select("id")
+    assert ids.distinct().count() == ids.count()
+    clean = spark.read.parquet(f"{scratch}/clean")
+    months = {r.report_month for r in clean.select("report_month").distinct().collect()}
+    assert months == {dt.date(2024, 4, 1), dt.date(2024, 5, 1), dt.date(2024, 6, 1)}

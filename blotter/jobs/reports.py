@@ -101,6 +101,14 @@ def area_crime_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return delays.area_crime_month_counts(incident_rows(spark, data_dir))
 
 
+def premises_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.premises_by_area(incident_rows(spark, data_dir))
+
+
+def area_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delays.area_delay_trend(incident_rows(spark, data_dir))
+
+
 def delay_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return delays.delay_by_area(incident_rows(spark, data_dir))
 

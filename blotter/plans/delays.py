@@ -24,6 +24,24 @@ def delay_by_area(incident_rows: DataFrame, late_after: int = 30) -> DataFrame:
     )
 
 
+def area_delay_trend(incident_rows: DataFrame, late_after: int = 30) -> DataFrame:
+    """Per area and report month: n, mean and median delay, percent reported late.
+
+    Grouped by the month a report came in, so a falling median means areas
+    report faster; incidents with a null or negative delay are left out.
+    """
+    d = bins.report_delay("date_rptd", "date_occ")
+    rows = incident_rows.select("area", periods.month_period("date_rptd").alias("report_month"), d.alias("delay")).where(
+        F.col("area").isNotNull() & F.col("delay").isNotNull() & (F.col("delay") >= 0)
+    )
+    return rows.groupBy("area", "report_month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"),
+        F.avg("delay").alias("mean_delay"),
+        F.percentile("delay", 0.5).alias("median_delay"),
+        (F.lit(100.0) * F.count_if(F.col("delay") > late_after) / F.count(F.lit(1))).alias("late_percent"),
+    )
+
+
 def area_crime_month_counts(incident_rows: DataFrame) -> DataFrame:
     """Counts per (area, crime code, month) with area and city subtotals per month.
 

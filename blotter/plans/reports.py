@@ -153,6 +153,22 @@ def location_weights(incident_rows: DataFrame, k: int = 200) -> DataFrame:
     return fq.top_k(counts, "crime_location", k)
 
 
+def premises_by_area(incident_rows: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent cleaned premises of each area, with their share of the area.
+
+    Counts are per (area, raw premises) first, then per cleaned label; the
+    ranking window is partitioned by area over those counts, so it never holds
+    more than one area's distinct premises.
+    """
+    raw = fq.count_by(incident_rows.where(F.col("area_name").isNotNull()).select("area_name", "premis_desc"), ["area_name", "premis_desc"])
+    labelled = raw.select("area_name", text.clean_location(text.fill_missing("premis_desc")).alias("crime_location"), "n")
+    counts = labelled.groupBy("area_name", "crime_location").agg(F.sum("n").cast("bigint").alias("n"))
+    w = Window.partitionBy("area_name")
+    ranked = counts.withColumn("rank", F.row_number().over(w.orderBy(F.desc("n"), F.asc("crime_location"))).cast("int"))
+    ranked = ranked.withColumn("share", F.lit(100.0) * F.col("n") / F.sum("n").over(w))
+    return ranked.where(F.col("rank") <= k).select("area_name", "rank", "crime_location", "n", "share")
+
+
 def _ages_by_gender(incident_rows: DataFrame) -> DataFrame:
     return incident_rows.select(codes.decode_sex("vict_sex").alias("victim_gender"), "vict_age").where(
         (F.col("vict_age") <= 100) & (F.col("vict_age") != 0)

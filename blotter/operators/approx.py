@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -62,9 +62,11 @@ def frequent_values(df: DataFrame, column: str, support: float) -> DataFrame:
 
     Counting is a partial aggregate (one running count per value and task), so
     a value holding a large share of the rows is combined before the shuffle;
-    the counts it reports are exact, inside any error bound. The total is a
-    scalar subquery, computed once.
+    the counts it reports are exact, inside any error bound. The total is the
+    sum of the per-value counts (null included), taken over the aggregated
+    table, so the input is read and shuffled once.
     """
-    total = df.agg(F.count(F.lit(1))).scalar()
-    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("est_n"))
-    return counts.where(F.col("est_n") >= F.lit(support) * total).select(column, F.col("est_n").cast("bigint"))
+    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("est_n"))
+    total = F.sum("est_n").over(Window.partitionBy())
+    kept = counts.withColumn("_total", total).where(F.col(column).isNotNull() & (F.col("est_n") >= F.lit(support) * F.col("_total")))
+    return kept.select(column, F.col("est_n").cast("bigint"))

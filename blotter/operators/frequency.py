@@ -68,9 +68,12 @@ def pareto(counts: DataFrame, key: str, percent: int = 75, n: str = "n") -> Data
 
 
 def share_of_total(counts: DataFrame, n: str = "n", out: str = "percent") -> DataFrame:
-    """``100 * n / sum(n)`` over the whole (already aggregated) table."""
-    total = counts.agg(F.sum(n)).scalar()
-    return counts.withColumn(out, F.lit(100.0) * F.col(n) / total)
+    """``100 * n / sum(n)`` over the whole (already aggregated) table.
+
+    A window over the aggregated rows, so the input behind them is not
+    computed a second time for the total.
+    """
+    return counts.withColumn(out, F.lit(100.0) * F.col(n) / F.sum(n).over(Window.partitionBy()))
 
 
 def share_within(counts: DataFrame, group: Sequence[str], n: str = "n", out: str = "share") -> DataFrame:

@@ -78,15 +78,24 @@ def hour_by_gender(incident_rows: DataFrame) -> DataFrame:
     return fq.count_by(rows, ["hour", "victim_gender"])
 
 
+def ranked_groups(counts: DataFrame, group: str, k: int, n: str = "n") -> DataFrame:
+    """Rows of ``counts`` whose ``group`` is among the ``k`` largest by total ``n``.
+
+    Totals and ranks are windows over the already aggregated rows, so the
+    incidents behind them are counted once; ties go to the smaller label.
+    """
+    total = F.sum(n).over(Window.partitionBy(group))
+    ranked = counts.withColumn("_total", total).withColumn(
+        "_rank", F.dense_rank().over(Window.orderBy(F.desc("_total"), F.asc(group)))
+    )
+    return ranked.where(F.col("_rank") <= k).drop("_total", "_rank")
+
+
 def hour_by_descent(incident_rows: DataFrame, code_labels: DataFrame, k: int = 10) -> DataFrame:
     decoded = with_descent(incident_rows.select("vict_descent", "time_occ"), code_labels)
-    top = fq.top_values(fq.count_by(decoded, ["victim_descent"]), "victim_descent", k)
-    rows = (
-        decoded.join(F.broadcast(top), "victim_descent", "left_semi")
-        .select(times.hour_of_day("time_occ").alias("hour"), "victim_descent")
-        .where(F.col("hour").isNotNull())
-    )
-    return fq.count_by(rows, ["hour", "victim_descent"])
+    cells = fq.count_by(decoded.select("victim_descent", times.hour_of_day("time_occ").alias("hour")), ["victim_descent", "hour"])
+    top = ranked_groups(cells, "victim_descent", k)
+    return top.where(F.col("hour").isNotNull()).select("hour", "victim_descent", "n")
 
 
 def weekly_trend(incident_rows: DataFrame) -> DataFrame:
@@ -201,14 +210,13 @@ def descent_shares(incident_rows: DataFrame, code_labels: DataFrame, k: int = 5)
 
 def area_by_descent(incident_rows: DataFrame, code_labels: DataFrame, k: int = 3) -> DataFrame:
     decoded = with_descent(incident_rows.select("vict_descent", "area_name"), code_labels)
-    top = fq.top_values(fq.count_by(decoded, ["victim_descent"]), "victim_descent", k)
-    rows = decoded.join(F.broadcast(top), "victim_descent", "left_semi").where(F.col("area_name").isNotNull())
-    counts = fq.count_by(rows, ["area_name", "victim_descent"])
-    area_totals = counts.groupBy("area_name").agg(F.sum("n").alias("_t"))
-    ranks = area_totals.select(
-        "area_name", F.row_number().over(Window.orderBy(F.desc("_t"), F.asc("area_name"))).cast("int").alias("area_rank")
+    cells = fq.count_by(decoded, ["area_name", "victim_descent"])
+    top = ranked_groups(cells, "victim_descent", k).where(F.col("area_name").isNotNull())
+    area_total = F.sum("n").over(Window.partitionBy("area_name"))
+    ranked = top.withColumn("_t", area_total).withColumn(
+        "area_rank", F.dense_rank().over(Window.orderBy(F.desc("_t"), F.asc("area_name"))).cast("int")
     )
-    return counts.join(ranks, "area_name").select("area_name", "victim_descent", "n", "area_rank")
+    return ranked.select("area_name", "victim_descent", "n", "area_rank")
 
 
 def daily_counts(incident_rows: DataFrame) -> DataFrame:

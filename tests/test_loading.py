@@ -259,3 +259,21 @@ def test_monthly_publish_runs_compose(spark, sf001, scratch):
     clean = spark.read.parquet(f"{scratch}/clean")
     months = {r.report_month for r in clean.select("report_month").distinct().collect()}
     assert months == {dt.date(2024, 4, 1), dt.date(2024, 5, 1), dt.date(2024, 6, 1)}
+
+
+def test_range_count_ends(spark):
+    rows = [(1, dt.date(2024, 1, 1)), (2, dt.date(2024, 1, 5)), (3, dt.date(2024, 1, 5)), (4, None)]
+    df = spark.createDataFrame(rows, "id long, date_rptd date").withColumn("_c0", F.lit(None).cast("int"))
+    for c in BUSINESS_COLUMNS:
+        if c not in df.columns:
+            df = df.withColumn(c, F.lit(None).cast(BUSINESS_TYPES[c]))
+    df = df.select(*STAGING_COLUMNS)
+
+    def counts(a, b):
+        r = stg.range_count(df, a, b).first()
+        return r.rows, r.incidents
+
+    assert counts(None, None) == (4, 3)
+    assert counts("2024-01-02", None) == (2, 1)
+    assert counts(None, "2024-01-01") == (1, 1)
+    assert counts("2024-01-01", "2024-01-05") == (3, 2)

@@ -15,8 +15,7 @@ from blotter.schema import BUSINESS_COLUMNS, STAGING_COLUMNS
 from blotter.session import run_folder
 from blotter.sources import csv_lines, feed, sinks
 from blotter.sources import staging as stg
-from blotter.sources.tables import read_table
-from blotter.streaming import has_parquet
+from blotter.sources.tables import has_parquet, read_table
 from blotter.streaming.current_reports import current_reports as _current_reports
 
 

@@ -28,3 +28,12 @@ def conform(df: DataFrame, schema) -> DataFrame:
 def read_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table with its declared column order and types."""
     return conform(read_table(spark, data_dir, "crime_staging"), STAGING_SCHEMA)
+
+
+def has_parquet(spark: SparkSession, folder: str) -> bool:
+    """True when ``folder`` holds readable Parquet data."""
+    try:
+        spark.read.parquet(folder).schema
+        return True
+    except Exception:
+        return False

@@ -10,6 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.sources.tables import has_parquet
+
+__all__ = ["file_stream", "has_parquet"]
+
 
 def file_stream(spark: SparkSession, folder: str, schema, pattern: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Parquet files of ``folder`` (optionally only names matching ``pattern``) as a stream."""
@@ -19,12 +23,3 @@ def file_stream(spark: SparkSession, folder: str, schema, pattern: str | None =
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
-
-
-def has_parquet(spark: SparkSession, folder: str) -> bool:
-    """True when ``folder`` holds readable Parquet data."""
-    try:
-        spark.read.parquet(folder).schema
-        return True
-    except Exception:
-        return False

@@ -70,3 +70,27 @@ def test_report_suite_matches_single_reports(spark, sf001, scratch):
         got = spark.read.parquet(folder)
         want = getattr(report_jobs, name)(spark, sf001)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, name
+
+
+def test_reports_independent_of_shuffle_partitions(spark, sf001):
+    from blotter.operators.dedup import incidents
+    from blotter.plans import reports
+
+    labels = read_table(spark, sf001, "code_labels")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            inc = incidents(read_staging(spark, sf001).repartition(int(parts)))
+            results.append(
+                [
+                    sorted(reports.delay_mix(inc).collect()),
+                    reports.top_crimes(inc).collect(),
+                    sorted(reports.area_by_descent(inc, labels).collect()),
+                    sorted(reports.hour_by_descent(inc, labels).collect()),
+                ]
+            )
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]

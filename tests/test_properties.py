@@ -84,3 +84,32 @@ def test_shares_sum_to_one(spark, pairs):
     for r in shares:
         totals[r.g] = totals.get(r.g, 0.0) + r.share
     assert all(abs(v - 1.0) < 1e-9 for v in totals.values())
+
+
+FIELD_TEXT = st.text(alphabet='ab ,"é\'-', min_size=0, max_size=8)
+
+
+@SETTINGS
+@given(st.lists(st.lists(FIELD_TEXT, min_size=28, max_size=28), min_size=1, max_size=20))
+def test_csv_lines_round_trip(spark, records):
+    import csv
+    import io
+
+    from blotter.schema import BUSINESS_COLUMNS
+    from blotter.sources import csv_lines
+
+    def line(values):
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(values)
+        return buf.getvalue()
+
+    rows = [("f.csv", 1, line(BUSINESS_COLUMNS))] + [("f.csv", i + 2, line(r)) for i, r in enumerate(records)]
+    df = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    got = {r.line_no: tuple(r[c] for c in BUSINESS_COLUMNS) for r in csv_lines.string_rows(df).collect()}
+    header = line(BUSINESS_COLUMNS)
+    want = {
+        i + 2: tuple(v if v != "" else None for v in r)
+        for i, r in enumerate(records)
+        if line(r) not in ("", header)
+    }
+    assert got == want

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from blotter.llm import packing, token_counts, token_shards
+from blotter.llm import decontamination, language, lines, minhash, packing, sharding, token_counts, token_shards, vectors
 from blotter.llm.tokens import tokenizer_path
 from blotter.session import run_folder
 from blotter.sources.tables import read_table
@@ -25,3 +26,39 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every text under the byte-level tokenizer."""
     return token_counts.count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents, with their edit distance."""
+    return decontamination.find_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every text, learned from four fifths of the labelled ones."""
+    documents = read_table(spark, data_dir, "documents")
+    model = language.fit(documents.where(~language.held_out()))
+    found = language.identify(documents, model)
+    return found.select("doc_id", language.held_out().alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents dealt to 24 shards of near equal bytes."""
+    return sharding.shard_documents(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their five-word shingles."""
+    return minhash.near_duplicates(read_table(spark, data_dir, "documents"), 85)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label whose cosine is at least 0.93."""
+    return vectors.near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier one holds, and how many went."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    repeated = lines.repeated_lines(documents)
+    count = F.coalesce(F.size("repeated"), F.lit(0))
+    return lines.drop_lines(documents, repeated).join(repeated, "doc_id", "left").select("doc_id", "text", count.alias("n_removed"))

@@ -87,14 +87,8 @@ class Items:
         return found
 
 
-def find_items(documents: DataFrame, benchmark: DataFrame, rate: float = ERROR_RATE) -> DataFrame:
-    """Every benchmark item that a document holds: ``doc_id, item_id, distance, match_end``.
-
-    ``rate`` allows that many edits per character of an item. Case and white
-    space don't count. Null and empty texts hold nothing and null or empty items
-    are in nothing; an item that occurs repeatedly in a document is returned
-    once, with its closest match. Other columns are ignored.
-    """
+def benchmark_passes(benchmark: DataFrame) -> list[list[tuple[int, str]]]:
+    """All items, in lists of bounded size."""
     rows = benchmark.select("item_id", "text").where("text is not null").dropDuplicates()
     passes, size = [[]], 0
     for row in rows.toLocalIterator():
@@ -103,6 +97,17 @@ def find_items(documents: DataFrame, benchmark: DataFrame, rate: float = ERROR_R
             size = 0
         passes[-1].append((row["item_id"], row["text"]))
         size += len(row["text"])
+    return passes
+
+
+def find_items(documents: DataFrame, benchmark: DataFrame, rate: float = ERROR_RATE) -> DataFrame:
+    """Every benchmark item that a document holds: ``doc_id, item_id, distance, match_end``.
+
+    ``rate`` allows that many edits per character of an item. Case and white
+    space don't count. Null and empty texts hold nothing and null or empty items
+    are in nothing; an item that occurs repeatedly in a document is returned
+    once, with its closest match. Other columns are ignored.
+    """
 
     def searching(items: list[tuple[int, str]]):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,8 +120,24 @@ def find_items(documents: DataFrame, benchmark: DataFrame, rate: float = ERROR_R
 
         return run
 
-    found = [documents.select("doc_id", "text").mapInArrow(searching(p), "doc_id long, item_id long, distance int, match_end long") for p in passes]
+    found = [documents.select("doc_id", "text").mapInArrow(searching(p), "doc_id long, item_id long, distance int, match_end long") for p in benchmark_passes(benchmark)]
     out = found[0]
     for more in found[1:]:
         out = out.unionByName(more)
     return out
+
+
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rate: float = ERROR_RATE) -> DataFrame:
+    """The documents, with all their columns, that hold no benchmark item."""
+
+    def clean(items: list[tuple[int, str]]):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            ready = Items(items, rate)
+            for batch in batches:
+                yield batch.filter(pa.array([not ready.inside(x.as_py()) for x in batch["text"]], pa.bool_()))
+
+        return run
+
+    for items in benchmark_passes(benchmark):
+        documents = documents.mapInArrow(clean(items), documents.schema)
+    return documents

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import decontamination, language, lines, minhash, packing, sharding, token_counts, token_shards, vectors
+from blotter.llm import decontamination, language, lines, minhash, packing, passages, sharding, token_counts, token_shards, vectors
 from blotter.llm.tokens import tokenizer_path
 from blotter.session import run_folder
 from blotter.sources.tables import read_table
@@ -62,3 +62,9 @@ def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     repeated = lines.repeated_lines(documents)
     count = F.coalesce(F.size("repeated"), F.lit(0))
     return lines.drop_lines(documents, repeated).join(repeated, "doc_id", "left").select("doc_id", "text", count.alias("n_removed"))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without the 50-byte strings of earlier ones."""
+    found = passages.remove_passages(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -123,6 +123,16 @@ def identify(documents: DataFrame, model: Centroids) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double, rejected boolean")
 
 
+def keep_identified(documents: DataFrame, model: Centroids) -> DataFrame:
+    """The documents, with all their columns, whose text the model does not reject."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([not model.nearest(x.as_py())[2] for x in batch["text"]], pa.bool_()))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def held_out() -> Column:
     """One document in five, by its id, is never learned from."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0

@@ -1,7 +1,7 @@
 """Near-duplicate documents by min-max hashing of their word shingles.
 
 Under each permutation of the shingles both the smallest and the largest value
-are kept: two almost independent samples for one hash evaluation. Six values
+are kept: two almost independent samples for one hash evaluation. Five values
 make a band; documents that share a band are candidates. Texts with equal
 shingles count as one. Within a band all documents are first compared with one
 of them; only pairs that these links leave in different components are compared
@@ -11,6 +11,7 @@ only if the full shingle sets confirm it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,9 +26,7 @@ from blotter.session import run_folder
 WORDS = 5
 #: Hash evaluations per shingle; each gives two values.
 HASHES = 64
-BAND = 6
-#: Four bits of each value tell how alike two sets are: pairs at the threshold differ in more values once in 100,000 times.
-LANES_APART = 36
+BAND = 5
 
 _FACTORS = mix(np.arange(1000, 1000 + HASHES, dtype=np.uint64)) | np.uint64(1)
 
@@ -58,6 +57,13 @@ def lanes(signature: np.ndarray) -> np.ndarray:
     return (bits << np.arange(0, 64, 4, dtype=np.uint64)).sum(2, dtype=np.uint64)
 
 
+def most_apart(percent: int) -> int:
+    """Values in which two sets at the threshold differ by their four bits, but for one pair in 100,000."""
+    differ = (1 - percent / 100) * 15 / 16
+    count = 2 * HASHES
+    return math.ceil(count * differ + 4.3 * math.sqrt(count * differ * (1 - differ)))
+
+
 SKETCHES_SQL = "doc_id long, n long, key1 long, key2 long, lanes array<long>, bands array<long>"
 
 
@@ -141,7 +147,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
         bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2)).bitwiseAND(F.lit(0x1111111111111111))
         apart = apart + F.bit_count(bits)
     condition = (F.col("x_band") == F.col("y_band")) & (F.col("x_node") < F.col("y_node")) & (F.col("x_component") != F.col("y_component"))
-    cross = x.join(y, condition & alike(F.col("x_n"), F.col("y_n")) & (apart <= LANES_APART))
+    cross = x.join(y, condition & alike(F.col("x_n"), F.col("y_n")) & (apart <= most_apart(percent)))
     more = _confirmed(cross.select(F.col("x_node").alias("a"), F.col("y_node").alias("b")).distinct(), sets, percent)
     groups = components(links.unionByName(more))
 

@@ -13,6 +13,7 @@ _BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+_MARKS = np.isin(np.arange(256), [k for k in range(33, 127) if not chr(k).isalnum()])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -44,13 +45,14 @@ def slices(texts: Sequence[str | None]) -> Iterator[list[bytes]]:
         yield part
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[bytes], marks: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all lower-cased words, and where each text's words start (one more entry than texts).
 
     Words are what stands between spaces, tabs and line breaks; only A-Z is lower-cased.
+    Without ``marks``, ASCII punctuation also stands between words.
     """
     data = np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8)
-    edges = np.flatnonzero(np.diff(_SPACE[data])) + 1
+    edges = np.flatnonzero(np.diff((_SPACE if marks else _SPACE | _MARKS)[data])) + 1
     starts, ends = edges[::2], edges[1::2]
     sums = np.cumsum(_BYTES[_LOWER[data]] * powers(_STEP, len(data)), dtype=np.uint64)
     words = mix((sums[ends - 1] - sums[starts - 1]) * powers(_BACK, len(data))[starts])

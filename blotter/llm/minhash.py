@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.graph import components
@@ -95,12 +95,15 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             done += len(part)
 
 
+def _overlap(a: str, b: str, percent: int) -> Column:
+    """Whether two sets share at least ``percent`` of their union: of both sizes together, it counts them twice."""
+    return (100 + percent) * F.size(F.array_intersect(a, b)) >= percent * (F.size(a) + F.size(b))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs whose sets share at least ``percent`` of their union."""
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"))
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("shared", shared)
-    return both.where(100 * F.col("shared") >= percent * (F.size("set_a") + F.size("set_b") - F.col("shared"))).select("a", "b")
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(_overlap("set_a", "set_b", percent)).select("a", "b")
 
 
 def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -137,8 +140,8 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     grouped = banded.select("band", F.col("b").alias("node"), "n").join(components(links), "node", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "node"))
     split = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_bands = grouped.join(split.select("band"), "band").join(first.select("node", "lanes"), "node")
-    open_bands = stored(open_bands.select("band", "node", "n", "component", *[F.col("lanes")[k].alias(f"l{k}") for k in range(HASHES // 8)]), "open")
+    sketch = first.select("node", "bands", *[F.col("lanes")[k].alias(f"l{k}") for k in range(HASHES // 8)])
+    open_bands = stored(grouped.join(split.select("band"), "band").join(sketch, "node").join(sets, "node"), "open")
     x, y = (open_bands.select([F.col(c).alias(f"{side}_{c}") for c in open_bands.columns]) for side in "xy")
     apart = F.lit(0)
     for k in range(HASHES // 8):
@@ -147,8 +150,11 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
         bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2)).bitwiseAND(F.lit(0x1111111111111111))
         apart = apart + F.bit_count(bits)
     condition = (F.col("x_band") == F.col("y_band")) & (F.col("x_node") < F.col("y_node")) & (F.col("x_component") != F.col("y_component"))
-    cross = x.join(y, condition & alike(F.col("x_n"), F.col("y_n")) & (apart <= most_apart(percent)))
-    more = _confirmed(cross.select(F.col("x_node").alias("a"), F.col("y_node").alias("b")).distinct(), sets, percent)
+    # The join itself checks the full sets, once per pair: in the first band that both share.
+    once = F.array_min(F.array_intersect("x_bands", "y_bands")) == F.col("x_band")
+    linked = _overlap("x_shingles", "y_shingles", percent)
+    cross = x.join(y, condition & alike(F.col("x_n"), F.col("y_n")) & (apart <= most_apart(percent)) & once & linked)
+    more = cross.select(F.col("x_node").alias("a"), F.col("y_node").alias("b"))
     groups = components(links.unionByName(more))
 
     classes = first.join(groups, "node", "left").select("key1", "key2", F.coalesce("component", "node").alias("component"))

@@ -64,7 +64,7 @@ def shard_documents(documents: DataFrame, shards: int = 24, slots: int = SLOTS)
         F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(PARTS)).cast("int").alias("part"),
     ).write.parquet(f"{folder}/records")
     records = spark.read.parquet(f"{folder}/records")
-    balance(slot_sizes(records, slots), shards).write.partitionBy("version").parquet(f"{folder}/slot_map")
+    balance(slot_sizes(records, slots), shards).write.parquet(f"{folder}/slot_map")
     slot_map = spark.read.parquet(f"{folder}/slot_map").where("version = 1")
     before = Window.partitionBy("shard").orderBy("virtual_slot", "part").rowsBetween(Window.unboundedPreceding, -1)
     parts = records.groupBy("virtual_slot", "part").count().join(slot_map, "virtual_slot")

@@ -176,7 +176,8 @@ def monthly_publish(spark: SparkSession, data_dir: str, ds=None, target: str | N
     loads = f"{folder}/staging_loads"
     current = staging(spark, data_dir).select(*STAGING_COLUMNS)
     if has_parquet(spark, loads):
-        # Earlier runs' loads count as staged; this run date's own load is replaced.
-        earlier = spark.read.parquet(loads).where(F.col("ds") != F.lit(str(ds)).cast("date"))
+        # Earlier loads and retries count as staged; this run date's own scheduled load is replaced.
+        own = (F.col("ds") == F.lit(str(ds)).cast("date")) & (F.col("run") == monthly.SCHEDULED_RUN)
+        earlier = spark.read.parquet(loads).where(~own)
         current = current.unionByName(earlier.select(*STAGING_COLUMNS))
     return monthly.publish_months(spark, all_pages, current, code_labels(spark, data_dir), ds, loads, f"{folder}/clean")

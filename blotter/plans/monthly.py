@@ -97,7 +97,7 @@ def retry_window(
         return staging.limit(0).select(*BUSINESS_COLUMNS)
     records = api.read_window(spark, url, start_text, str(ds), page_size, pages)
     fresh = with_new_ids(new_records(records, staging), staging)
-    load_dir = f"{staging_append_dir}/ds={ds}/retry={plan_row['last_try'] + 1}"
+    load_dir = f"{staging_append_dir}/ds={ds}/run={plan_row['last_try'] + 1}"
     fresh.write.mode("overwrite").parquet(load_dir)
     return spark.read.parquet(load_dir).select(*BUSINESS_COLUMNS)
 
@@ -108,6 +108,10 @@ def month_before(d: dt.date) -> dt.date:
     return dt.date(y, m, min(d.day, calendar.monthrange(y, m)[1]))
 
 
+#: Every load lies in its own folder below its run date: the scheduled one here, retries under their attempt number.
+SCHEDULED_RUN = 0
+
+
 def touched_months(ds) -> list:
     """First days of the report months a run window overlaps."""
     d = as_date(ds)
@@ -134,7 +138,7 @@ def publish_months(
     months.
     """
     fresh = with_new_ids(ingest_window(pages, staging, ds), staging)
-    load_dir = f"{staging_append_dir}/ds={ds}"
+    load_dir = f"{staging_append_dir}/ds={ds}/run={SCHEDULED_RUN}"
     fresh.write.mode("overwrite").parquet(load_dir)
     full = staging.select(*STAGING_COLUMNS).unionByName(spark.read.parquet(load_dir).select(*STAGING_COLUMNS))
     months = touched_months(ds)

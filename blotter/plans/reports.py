@@ -198,7 +198,7 @@ def descent_shares(incident_rows: DataFrame, code_labels: DataFrame, k: int = 5)
     counts = fq.count_by(with_descent(incident_rows.select("vict_descent"), code_labels), ["victim_descent"])
     ranked = fq.top_k_with_rest(counts, "victim_descent", k, OTHERS_LABEL)
     total = F.sum("n").over(Window.partitionBy())
-    pct = F.lit(100.0) * F.col("n") / total
+    pct = F.coalesce(F.try_divide(F.lit(100.0) * F.col("n"), total), F.lit(0.0))
     return ranked.select(
         "rank",
         "victim_descent",

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from blotter.lookup_bounds import HEADER_BROADCAST_MAX_ROWS
 from blotter.operators.lookup import bounded_broadcast
 from blotter.schema import BUSINESS_COLUMNS, BUSINESS_TYPES
-from blotter.sources.feed import typed_value
+from blotter.sources.feed import NUMBER_TEXT, typed_value
 
 # One field: a quoted value (doubled quotes inside) or text without quotes or commas.
-FIELD = r'"(?:[^"]|"")*"|[^",]*'
-LINE_PATTERN = rf"\A(?:{FIELD})(?:,(?:{FIELD}))*\z"
+# Possessive repeats never step back, so a field may be of any length.
+FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
+LINE_PATTERN = rf"\A(?:{FIELD})(?:,(?:{FIELD}))*+\z"
 
 
 def split_fields(line: Column) -> Column:
@@ -97,7 +98,7 @@ def infer_types(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
             F.count(x).alias(f"n{i}"),
             F.count(x.try_cast("int")).alias(f"i{i}"),
             F.count(x.try_cast("bigint")).alias(f"l{i}"),
-            F.count(x.try_cast("double")).alias(f"d{i}"),
+            F.count_if(x.rlike(NUMBER_TEXT) & x.try_cast("double").isNotNull()).alias(f"d{i}"),
             F.count_if(x.rlike(DATE_TEXT) & x.try_cast("date").isNotNull()).alias(f"t{i}"),
         ]
     r = rows.agg(*aggs).first()

@@ -19,13 +19,18 @@ COUNT_SCHEMA = T.ArrayType(T.StructType([T.StructField("count", T.StringType())]
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+# Forms that casts alone would let through: `2024` and `2024-1-5` as dates, `1d` and `NaN` as numbers.
+DATE_PREFIX = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"
+NUMBER_TEXT = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
+
 def typed_value(text: Column, data_type: T.DataType) -> Column:
     """Cast API text to a staging type; dates use the ``YYYY-MM-DD`` prefix; failures are null."""
     if isinstance(data_type, T.StringType):
         return text
     if isinstance(data_type, T.DateType):
-        return F.substring(text, 1, 10).try_cast("date")
-    return text.try_cast(data_type)
+        return F.when(text.rlike(DATE_PREFIX), F.substring(text, 1, 10).try_cast("date"))
+    return F.when(text.rlike(NUMBER_TEXT), text.try_cast(data_type))
 
 
 def typed_columns(prefix: str = "") -> list[Column]:

@@ -10,7 +10,7 @@ from blotter.sources.sinks import CSV_TEXT_OPTIONS
 
 def read_csv(spark: SparkSession, path: str, schema=None, infer: bool = False) -> DataFrame:
     """CSV files with a header row: declared ``schema``, inferred types, or all strings."""
-    reader = spark.read.option("header", True).options(**CSV_TEXT_OPTIONS)
+    reader = spark.read.option("header", True).option("multiLine", True).options(**CSV_TEXT_OPTIONS)
     if schema is not None:
         reader = reader.schema(schema)
     elif infer:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-# Keep text exactly: no trimming of leading or trailing spaces on write or read.
-CSV_TEXT_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Keep text exactly: quotes are doubled, and no trimming of leading or trailing spaces on write or read.
+CSV_TEXT_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_csv_file(df: DataFrame, folder: str) -> str:

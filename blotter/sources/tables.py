@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +32,11 @@ def read_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def has_parquet(spark: SparkSession, folder: str) -> bool:
-    """True when ``folder`` holds readable Parquet data."""
+    """False when ``folder`` is absent or empty; data that can't be read is an error."""
     try:
         spark.read.parquet(folder).schema
         return True
-    except Exception:
-        return False
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise

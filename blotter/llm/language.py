@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 CELLS = 4096
 #: Texts per language in the sample that the centroids are fitted on, and centroids per language.
 SAMPLE, CENTROIDS = 300, 4
+#: Languages learned at most, the most frequent ones first.
+LANGUAGES = 500
 #: A text is rejected below this part of the lowest cosine of a sampled text to its own language.
 REJECT = 0.3
 SLICE_CHARS = 2_000_000
@@ -78,9 +80,10 @@ def cluster(vectors: np.ndarray, k: int, turns: int = 10) -> np.ndarray:
 def fit(labelled: DataFrame, sample: int = SAMPLE, centroids: int = CENTROIDS) -> Centroids:
     """Fit on ``text`` and ``lang``: about ``sample`` distinct texts of each language, chosen by a hash of the text."""
     rows = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("h"))
-    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("h").alias("n"))
-    chance = F.least(F.lit(1.0), F.lit(1.2 * sample) / F.col("n"))
-    chosen = rows.join(sizes, "lang").where(F.pmod("h", F.lit(1_000_003)) < chance * 1_000_003)
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("h").alias("n")).orderBy(F.desc("n"), "lang").limit(LANGUAGES).collect()
+    chances = [F.lit(x) for r in sizes for x in (r["lang"], min(1.0, 1.2 * sample / r["n"]))]
+    chance = F.create_map(*chances)[F.col("lang")] if chances else F.lit(0.0)
+    chosen = rows.where(F.pmod("h", F.lit(1_000_003)) < chance * 1_000_003)  # in the scan itself, so that few texts move
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

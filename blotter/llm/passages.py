@@ -1,9 +1,10 @@
 """Remove passages that an earlier document already holds, byte by byte.
 
-Two equal strings of 50 bytes hold the same 12-byte groups, so the lowest group
+Two equal strings of 50 bytes hold the same 24-byte groups, so the lowest group
 hash inside a string tells where to look for its equals. Neighbouring strings
-mostly share it and travel together with the text under them. Where such strings
-meet, suffix sorting finds the equal ones: multikey quicksort orders them by
+mostly share it. First only the hashes meet, which tells each document those that
+another one has as well; few strings are left, and these travel with the text
+under them. Where they meet, suffix sorting finds the equal ones: multikey quicksort orders them by
 eight bytes at a time down to a shallow depth, and those that still agree are put
 in order by blind tries, in which one comparison with a leader shows where each
 string branches off.
@@ -22,7 +23,7 @@ from blotter.llm.hashing import mix, slices
 from blotter.session import run_folder
 
 LENGTH = 50
-GROUP = 12
+GROUP = 24
 #: Bytes ordered by multikey quicksort before blind tries take over.
 SHALLOW = 16
 #: Text per meeting place, which bounds the memory of a task.
@@ -32,11 +33,11 @@ RUN = 1000
 
 
 def lowest_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """The lowest hash of 12 neighbouring bytes inside the string that starts at each byte."""
+    """The lowest hash of 24 neighbouring bytes inside the string that starts at each byte."""
     two = data[:-1].astype(np.uint64) | data[1:].astype(np.uint64) << np.uint64(8)
     four = two[:-2] | two[2:] << np.uint64(16)
     eight = four[:-4] | four[4:] << np.uint64(32)
-    low = mix(eight[:-4] ^ mix(four[8:]))
+    low = mix(eight[:-16] ^ mix(eight[8:-8] ^ mix(eight[16:])))
     width, span = length - GROUP + 1, 1
     while span * 2 <= width:
         low = np.minimum(low[:-span], low[span:])
@@ -112,29 +113,80 @@ def sort_strings(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndar
     return order, group
 
 
+def _deal(value: np.ndarray, places: int) -> tuple[np.ndarray, list[tuple[int, np.ndarray]]]:
+    """A short form of each hash, and the runs that go to each meeting place."""
+    spread = mix(value.astype(np.uint64))
+    place = (spread % np.uint64(places)).astype(np.int64)
+    by = np.argsort(place, kind="stable")
+    cuts = np.flatnonzero(np.diff(place[by], prepend=-1, append=-1)).tolist()
+    return (spread >> np.uint64(32)).astype("<u4"), [(int(place[by[a]]), by[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+
+
+def _table(rows: list[tuple], kinds: dict[str, pa.DataType]) -> pa.RecordBatch:
+    columns = zip(*rows, strict=True) if rows else [[]] * len(kinds)
+    return pa.RecordBatch.from_arrays(list(map(pa.array, columns, kinds.values())), list(kinds))
+
+
+def _announce(places: int, length: int):
+    """The short hashes of all strings, with their documents, to the places that they name."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, done = batch["doc_id"].to_numpy(), 0
+            for part in slices(x.as_py() for x in batch["text"]):
+                _, value, text, _, _ = runs(part, length)
+                (short, dealt), doc = _deal(value, places), ids[done:][text]
+                rows = [(place, len(own), pa.compress(doc[own].tobytes() + short[own].tobytes(), "zstd", asbytes=True)) for place, own in dealt]
+                done += len(part)
+                yield _table(rows, {"place": pa.int64(), "runs": pa.int64(), "hashes": pa.binary()})
+
+    return run
+
+
+def _shared(rows: pa.Table) -> pa.Table:
+    """The hashes of one place that several documents have, for each of these documents."""
+    docs, hashes = [], []
+    for r in rows.to_pylist():
+        data = pa.decompress(r["hashes"], 12 * r["runs"], "zstd", asbytes=True)
+        docs.append(np.frombuffer(data, np.int64, r["runs"]))
+        hashes.append(np.frombuffer(data, "<u4", offset=8 * r["runs"]))
+    doc, short = np.concatenate(docs), np.concatenate(hashes)
+    by = np.lexsort((doc, short))
+    doc, short = doc[by], short[by]
+    edge = np.flatnonzero(np.r_[True, short[1:] != short[:-1]])
+    last = np.r_[edge[1:], len(doc)] - 1
+    again = np.r_[False, (short[1:] == short[:-1]) & (doc[1:] == doc[:-1])]
+    met = np.repeat(doc[edge] < doc[last], last - edge + 1) & ~again
+    doc, short = doc[met], short[met]
+    by = np.argsort(doc, kind="stable")
+    doc, data = doc[by], short[by].tobytes()
+    edge = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]][: len(doc)])
+    ends = np.r_[edge[1:], len(doc)].tolist()
+    packed = [data[4 * a : 4 * b] for a, b in zip(edge.tolist(), ends, strict=False)]
+    return pa.table([pa.array(doc[edge], pa.int64()), pa.array(packed, pa.binary())], ["doc_id", "hashes"])
+
+
 def _send(places: int, length: int):
-    """Each run of strings, with its text, to the place that its lowest hash names."""
+    """Each run of strings whose hash other documents have, with its text, to the place that the hash names."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, done = batch["doc_id"].to_numpy(), 0
             for part in slices(x.as_py() for x in batch["text"]):
-                data, value, text, at, count = runs(part, length)
+                data, *found = runs(part, length)
+                known = [np.frombuffer(b"".join(h), "<u4") for h in batch["hashes"].slice(done, len(part)).to_pylist()]
+                known = np.concatenate([k.astype(np.int64) | i << 32 for i, k in enumerate(known)])
+                met = np.isin(_deal(found[0], places)[0].astype(np.int64) | found[1].astype(np.int64) << 32, known)
+                value, text, at, count = (x[met] for x in found)
                 begin = np.cumsum([0] + [len(t) for t in part])
-                place = (mix(value.astype(np.uint64)) % np.uint64(places)).astype(np.int64)
-                by = np.argsort(place, kind="stable")
-                cuts = np.flatnonzero(np.diff(place[by], prepend=-1, append=-1))
                 rows = []
-                for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
-                    own = by[a:b]
+                for place, own in _deal(value, places)[1]:
                     under = b"".join([data[s:e] for s, e in zip(at[own].tolist(), (at[own] + count[own] + length - 1).tolist(), strict=True)])
                     head = [value[own], ids[done:][text[own]], at[own] - begin[text[own]], count[own].astype(np.int64)]
                     packed = [pa.compress(x, "zstd", asbytes=True) for x in (b"".join(h.tobytes() for h in head), under)]
-                    rows.append((int(place[own[0]]), len(own), len(under), *packed))
+                    rows.append((place, len(own), len(under), *packed))
                 done += len(part)
-                if rows:
-                    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
-                    yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows, strict=True), kinds)), ["place", "runs", "size", "head", "under"])
+                yield _table(rows, {"place": pa.int64(), "runs": pa.int64(), "size": pa.int64(), "head": pa.binary(), "under": pa.binary()})
 
     return run
 
@@ -202,23 +254,40 @@ def remove_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept``: the UTF-8 size, the
     bytes removed, the stretches they form, and the bytes that stay, which may
     start or end inside a character. All texts are judged as they were given.
-    Null texts are empty, and texts under ``length`` bytes stay. Rows with the
-    same ``doc_id`` count as one document. Other columns are ignored.
+    Null texts are empty, and texts under ``length`` bytes stay. Of several rows
+    with one ``doc_id`` the lowest text counts; rows without an id stay whole.
+    Other columns are ignored.
+
+    What is learned about documents is written to the shared folder and read
+    again, so Spark knows its size and moves whole texts only where it is large.
     """
+    if not length >= GROUP + 8:
+        raise ValueError(f"length must be at least {GROUP + 8}")
     spark, folder = documents.sparkSession, run_folder(documents.sparkSession, "passages")
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).dropDuplicates(["doc_id"])
-    sizes = documents.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("key"), F.octet_length("text").alias("size"))
-    sizes.write.parquet(f"{folder}/sizes")
-    sizes = spark.read.parquet(f"{folder}/sizes")
-    firsts = sizes.where(F.col("size") >= length).groupBy("key").agg(F.min("doc_id").alias("first"))
-    copies = sizes.join(firsts, "key").where("doc_id != first").select("doc_id").distinct()  # removed as a whole
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    given = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    several = stored(given.groupBy("doc_id").count().where("count > 1").select("doc_id"), "several")
+    texts = given.join(several, "doc_id", "left_anti").unionByName(
+        given.join(several, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text"))
+    )
+    long = texts.where((F.octet_length("text") >= length) & F.col("doc_id").isNotNull())
+    sizes = stored(long.select("doc_id", F.sha2("text", 256).alias("key"), F.octet_length("text").cast("long").alias("size")), "sizes")
+    firsts = sizes.groupBy("key").agg(F.min("doc_id").alias("first"))
+    copies = stored(sizes.join(firsts, "key").where("doc_id != first").select("doc_id", "size"), "copies")  # removed as a whole
 
     places = 1 + int(sizes.agg(F.sum("size")).first()[0] or 0) // PLACE_BYTES
-    own = documents.select("doc_id", "text").where(F.octet_length("text") >= length).join(copies, "doc_id", "left_anti")
-    sent = own.mapInArrow(_send(places, length), "place long, runs long, size long, head binary, under binary")
+    own = long.join(copies, "doc_id", "left_anti")
+    announced = own.mapInArrow(_announce(places, length), "place long, runs long, hashes binary")
+    shared = announced.groupBy("place").applyInArrow(_shared, "doc_id long, hashes binary")
+    shared = stored(shared.groupBy("doc_id").agg(F.collect_list("hashes").alias("hashes")), "shared")
+    sent = long.join(shared, "doc_id").select("doc_id", "text", "hashes")
+    sent = sent.mapInArrow(_send(places, length), "place long, runs long, size long, head binary, under binary")
     met = sent.groupBy("place").applyInArrow(_meet(length), "doc_id long, begins array<long>, ends array<long>")
     met = met.groupBy("doc_id").agg(*[F.flatten(F.collect_list(c)).alias(c) for c in ("begins", "ends")])
-    whole = copies.join(sizes.dropDuplicates(["doc_id"]), "doc_id").select("doc_id", F.array(F.lit(0).cast("long")).alias("begins"), F.array(F.col("size").cast("long")).alias("ends"))
-    met.unionByName(whole).write.parquet(f"{folder}/spans")
-    joined = texts.join(spark.read.parquet(f"{folder}/spans"), "doc_id", "left")
+    whole = copies.select("doc_id", F.array(F.lit(0).cast("long")).alias("begins"), F.array("size").alias("ends"))
+    joined = texts.join(stored(met.unionByName(whole), "spans"), "doc_id", "left")
     return joined.select("doc_id", "text", "begins", "ends").mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

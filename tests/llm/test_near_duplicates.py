@@ -80,6 +80,13 @@ def test_removed_passages(spark, texts):
     assert sorted((*r[:4], hashlib.sha256(r.kept).hexdigest()) for r in rows) == want
 
 
+def test_repeated_and_missing_ids(spark):
+    rows = [(1, "b" * 60), (1, "a" * 60), (2, "a" * 70), (2, "a" * 70), (None, "a" * 60), (None, None), (3, "b" * 60)]
+    found = passages.remove_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(1, 60, 0), (2, 70, 70), (3, 60, 0), (None, 0, 0), (None, 60, 0)]
+    assert sorted((tuple(r[:3]) for r in found), key=str) == want
+
+
 def test_string_order():
     data = np.random.default_rng(3).choice(np.frombuffer(b"ab", np.uint8), 4000, p=[0.97, 0.03])
     at = np.arange(len(data) - 50)

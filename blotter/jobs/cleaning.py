@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions import bins, codes, periods, text, times
+from blotter.functions import bins, codes, names, periods, text, times
 from blotter.jobs import code_labels, staging
 from blotter.operators.lookup import decode_with
 from blotter.plans import cleaning
@@ -127,3 +127,11 @@ def clean_csv_export(spark: SparkSession, data_dir: str, ds: str | None = None,
     folder = f"{target or run_folder(spark, 'clean_csv_export')}/clean_incidents_{ds}.csv"
     sinks.write_csv_file(clean, folder)
     return files.read_csv(spark, folder, schema=clean.schema)
+
+
+def warehouse_publish(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Replace the published clean table, whose column names suit a warehouse."""
+    folder = target or run_folder(spark, "warehouse_publish")
+    clean = clean_incidents(spark, data_dir)
+    sinks.replace_table(names.rename_all(clean, lambda c: names.warehouse_name(names.display_name(c))), f"{folder}/incidents")
+    return spark.read.parquet(f"{folder}/incidents")

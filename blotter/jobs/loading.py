@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from blotter.functions.ids import key_tag
 from blotter.jobs import code_labels, staging
 from blotter.operators.sampling import sample_rows
-from blotter.plans import monthly
+from blotter.plans import api_loads, monthly, quality
 from blotter.schema import BUSINESS_COLUMNS, STAGING_COLUMNS
 from blotter.session import run_folder
-from blotter.sources import csv_lines, feed, sinks
+from blotter.sources import api, csv_lines, feed, sinks
 from blotter.sources import staging as stg
 from blotter.sources.tables import has_parquet, read_table
 from blotter.streaming.current_reports import current_reports as _current_reports
@@ -141,6 +141,79 @@ def current_reports(spark: SparkSession, data_dir: str, target: str | None = Non
     return spark.read.parquet(f"{folder}/current_reports")
 
 
+def staged_so_far(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """The stored staging table with the loads appended below ``folder``."""
+    current = staging(spark, data_dir).select(*STAGING_COLUMNS)
+    if has_parquet(spark, f"{folder}/loads"):
+        current = current.unionByName(spark.read.parquet(f"{folder}/loads").select(*STAGING_COLUMNS))
+    return current
+
+
+def _stage(spark: SparkSession, records: DataFrame, current: DataFrame, folder: str) -> DataFrame:
+    """Append records to the loads of their run dates with new ids; return what was written."""
+    run = uuid.uuid4().hex
+    rows = stg.with_new_ids(records, current, keep=("ds",)).withColumn("run", F.lit(run))
+    rows.write.mode("append").partitionBy("ds", "run").parquet(f"{folder}/loads")
+    if not has_parquet(spark, f"{folder}/loads"):
+        return rows.limit(0)
+    return spark.read.schema(rows.schema).parquet(f"{folder}/loads").where(F.col("run") == run)
+
+
+def api_load(spark: SparkSession, data_dir: str, staging_dir: str | None = None) -> DataFrame:
+    """Stage the new records of every window that the API answered in full, repeated requests included.
+
+    Loads go to ``staging_dir``; a second run with the same folder adds nothing.
+    """
+    folder = staging_dir or run_folder(spark, "api_load")
+    current, columns = staged_so_far(spark, data_dir, folder), api_loads.ANSWER_COLUMNS
+    answers = pages(spark, data_dir).select(*columns).unionByName(read_table(spark, data_dir, "retry_pages").select(*columns))
+    return _stage(spark, api_loads.complete_windows(answers, current), current, folder).select(*BUSINESS_COLUMNS)
+
+
+def fetch_window(spark: SparkSession, data_dir: str, url: str, ds, staging_dir: str, page_size: int = 50_000) -> DataFrame:
+    """Fetch one run window from the API at ``url`` and stage its new records below ``staging_dir``.
+
+    Each page is one task, so Spark asks again for a page whose answer was bad.
+    """
+    current, end = staged_so_far(spark, data_dir, staging_dir), stg.as_date(ds)
+    records = api.read_window(spark, url, monthly.month_before(end).isoformat(), end.isoformat(), page_size)
+    fresh = stg.new_records(records, current).withColumn("ds", F.lit(end))
+    return _stage(spark, fresh, current, staging_dir).select(*BUSINESS_COLUMNS)
+
+
+def restart_runs(spark: SparkSession, data_dir: str, staging_dir: str | None = None) -> DataFrame:
+    """Restart failed run dates: take only their missing pages, stage new records, log the attempts.
+
+    Loads and attempts go to ``staging_dir``; a date that succeeded there is not restarted again.
+    """
+    folder = staging_dir or run_folder(spark, "restart_runs")
+    current, first, again = staged_so_far(spark, data_dir, folder), pages(spark, data_dir), read_table(spark, data_dir, "retry_pages")
+    run_log = read_table(spark, data_dir, "run_log")
+    if has_parquet(spark, f"{folder}/run_log"):
+        run_log = run_log.unionByName(spark.read.parquet(f"{folder}/run_log").select(run_log.columns))
+    attempt = f"{folder}/attempts/{uuid.uuid4().hex}"
+    api_loads.restarts(run_log, first, again).write.parquet(attempt)
+    plan = spark.read.parquet(attempt)
+    staged = _stage(spark, api_loads.restarted_records(plan, first, again, current), current, folder)
+    now = F.current_timestamp().cast("timestamp_ntz")
+    last_id = run_log.agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0]
+    job = run_log.groupBy("ds").agg(F.max("dag_id").alias("dag_id"))
+    logged = plan.join(job, "ds").withColumns({"run_id": F.lit(last_id) + 1 + F.monotonically_increasing_id(), "started_at": now, "ended_at": now})
+    logged.select(run_log.columns).write.mode("append").parquet(f"{folder}/run_log")
+    rows = staged.groupBy("ds").agg(F.count(F.lit(1)).alias("staged_rows"))
+    return plan.join(rows, "ds", "left").select(*plan.columns, F.coalesce("staged_rows", F.lit(0)).cast("bigint").alias("staged_rows"))
+
+
+def staging_month_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stg.month_layout(read_table(spark, data_dir, "crime_staging"))
+
+
+def extract_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports of the CSV extracts that staging lacks or holds with other values."""
+    extracts = csv_lines.typed_rows(csv_lines.string_rows(lines(spark, data_dir)))
+    return quality.reconcile(extracts, staging(spark, data_dir))
+
+
 def ingest_window(spark: SparkSession, data_dir: str, ds=None, staging_dir: str | None = None) -> DataFrame:
     """Append the new records of one run window to staging; return the appended rows.
 
@@ -153,9 +226,7 @@ def ingest_window(spark: SparkSession, data_dir: str, ds=None, staging_dir: str
     if ds is None:
         ds = monthly.latest_window(all_pages)
     folder = staging_dir or run_folder(spark, "ingest_window")
-    current = staging(spark, data_dir).select(*STAGING_COLUMNS)
-    if has_parquet(spark, f"{folder}/loads"):
-        current = current.unionByName(spark.read.parquet(f"{folder}/loads").select(*STAGING_COLUMNS))
+    current = staged_so_far(spark, data_dir, folder)
     feed.quarantine(monthly.window_pages(all_pages, ds), keep_body=True).write.mode("append").parquet(f"{folder}/quarantine")
     fresh = stg.with_new_ids(monthly.ingest_window(all_pages, current, ds), current)
     load = f"{folder}/loads/ds={ds}/run={uuid.uuid4().hex}"

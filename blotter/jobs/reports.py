@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blotter.jobs import code_labels, incident_rows, staging
 from blotter.operators import approx, profiling
 from blotter.operators.dedup import dedup_counts as _dedup_counts
-from blotter.plans import cleaning, delays, quality, reports
+from blotter.plans import cleaning, delays, patterns, quality, reports
 from blotter.schema import BUSINESS_COLUMNS
 from blotter.sources.tables import read_table
 
@@ -186,3 +186,15 @@ def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_premises(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.frequent_values(incident_rows(spark, data_dir), "premis_desc", 0.01)
+
+
+def hotspot_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.hotspots(incident_rows(spark, data_dir))
+
+
+def mocode_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.method_codes(incident_rows(spark, data_dir))
+
+
+def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.weekly_rhythm(incident_rows(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import periods
@@ -56,3 +56,40 @@ def rate_accuracy(forecast_table: DataFrame, orders: fc.Orders = fc.Orders()) ->
     """In-sample accuracy of the published forecast: months scored, MAPE, accuracy, status."""
     scored = fc.accuracy(forecast_table, [], "crime_rate", "predictions")
     return scored.select("months_scored", "mape", "accuracy", "status", F.lit(orders.label()).alias("orders"))
+
+
+def area_rates(incident_rows: DataFrame, population: DataFrame, horizon: int = 7) -> DataFrame:
+    """Per area: monthly incidents per 100,000 residents with a forecast ``horizon`` months on.
+
+    As for the city, the model is fitted to counts, and counts and predictions
+    are scaled by the residents of the month's year; without them both are null.
+    """
+    out = ts.sequence_number(keyed_forecast(incident_rows, ["area"], horizon), ["area"]).withColumn("year", F.year("period"))
+    residents = F.when(F.col("population") >= 1, F.col("population"))
+    return out.join(population.select("area", "year", "population"), ["area", "year"], "left").select(
+        "area",
+        "period",
+        periods.month_label("period").alias("month_year"),
+        "sl_no",
+        F.col("population").cast("bigint").alias("population"),
+        F.col("actual").cast("bigint").alias("crime_count"),
+        (F.col("actual") / residents * RATE_BASE).alias("crime_rate"),
+        (F.col("predictions") / residents * RATE_BASE).alias("predictions"),
+        "status",
+    )
+
+
+def holdout(incident_rows: DataFrame, months: int = 7) -> DataFrame:
+    """Forecasts of each area's last known months from the earlier ones, beside the count a year before."""
+    counts = ts.drop_last_period(ts.monthly_counts(incident_rows, ["area"], "date_occ"), ["area"])
+    by_area = Window.partitionBy("area")
+    marked = counts.select(
+        "area",
+        "period",
+        F.col("n").cast("double").alias("value"),
+        F.lag(F.col("n").cast("double"), 12).over(by_area.orderBy("period")).alias("naive"),
+        (F.row_number().over(by_area.orderBy(F.desc("period"))) <= months).alias("held"),
+        F.count(F.lit(1)).over(by_area).alias("known"),
+    ).where(F.col("known") > months)
+    ahead = fc.forecast(marked.where("NOT held"), ["area"], "value", months).select("area", "period", "predictions")
+    return marked.where("held").join(ahead, ["area", "period"], "left").select("area", "period", F.col("value").alias("actual"), "naive", "predictions")

@@ -17,7 +17,7 @@ from blotter.sources.staging import as_date, new_records, with_new_ids
 
 def window_pages(pages: DataFrame, ds) -> DataFrame:
     """Responses of the run window that ends on ``ds`` (all tries)."""
-    return pages.where(F.try_to_date("window_end", "yyyy-MM-dd") == F.lit(ds).cast("date"))
+    return pages.where(F.col("window_end") == as_date(ds).isoformat())
 
 
 def ingest_window(pages: DataFrame, staging: DataFrame, ds) -> DataFrame:
@@ -54,7 +54,7 @@ def restart_plan(run_log: DataFrame, pages: DataFrame, size: int = 250) -> DataF
     have = F.coalesce(F.col("_have"), F.array().cast("array<int>"))
     missing = F.when(
         F.col("announced").isNotNull(),
-        F.filter(F.sequence(F.lit(0), expected_pages - 1), lambda p: ~F.array_contains(have, p)),
+        F.array_except(F.sequence(F.lit(0), expected_pages - 1), have),
     )
     return out.select(
         "ds",

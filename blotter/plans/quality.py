@@ -56,3 +56,20 @@ def quality_flags(staging: DataFrame, code_labels: DataFrame) -> DataFrame:
     )
     share = F.when(F.col("_rows") > 0, F.lit(100.0) * F.col("rows") / F.col("_rows"))
     return out.select("check", "rows", share.cast("double").alias("share"))
+
+
+def reconcile(extracts: DataFrame, staging: DataFrame) -> DataFrame:
+    """Per extracted report: its versions in the extracts and in staging, and how many are equal."""
+    given = extracts.where("dr_no IS NOT NULL").select(*BUSINESS_COLUMNS)
+    staged = staging.select(*BUSINESS_COLUMNS).join(given.select("dr_no").distinct(), "dr_no", "left_semi").select(*BUSINESS_COLUMNS)
+    both = given.withColumn("_given", F.lit(1)).withColumn("_staged", F.lit(0)).unionByName(
+        staged.withColumn("_given", F.lit(0)).withColumn("_staged", F.lit(1))
+    )
+    versions = both.groupBy(*BUSINESS_COLUMNS).agg(F.max("_given").alias("_given"), F.max("_staged").alias("_staged"))
+    counts = versions.groupBy("dr_no").agg(
+        F.sum("_given").cast("int").alias("extract_versions"),
+        F.sum("_staged").cast("int").alias("staged_versions"),
+        F.sum(F.col("_given") * F.col("_staged")).cast("int").alias("matched"),
+    )
+    same = F.when(F.col("matched") == F.col("extract_versions"), "same").otherwise("differs")
+    return counts.withColumn("state", F.when(F.col("staged_versions") == 0, "missing").otherwise(same))

@@ -121,12 +121,16 @@ def quarantine(pages: DataFrame, keep_body: bool = False) -> DataFrame:
     return bad.select(*cols)
 
 
+def good_counts(pages: DataFrame) -> DataFrame:
+    """Usable count responses with their record count as ``announced``."""
+    counts = pages.where((F.col("kind") == "count") & (F.col("status_code") == 200) & _valid_count(F.col("body")))
+    return counts.withColumn("announced", F.try_element_at(parse_count(F.col("body")), F.lit(1))["count"].try_cast("bigint"))
+
+
 def announced_counts(pages: DataFrame) -> DataFrame:
     """Per window_end: the record count of the latest valid status-200 count response."""
-    counts = pages.where((F.col("kind") == "count") & (F.col("status_code") == 200) & _valid_count(F.col("body")))
-    value = F.try_element_at(parse_count(F.col("body")), F.lit(1))["count"].try_cast("bigint")
-    latest = counts.groupBy(F.try_to_date("window_end", "yyyy-MM-dd").alias("window_end")).agg(
-        F.max_by(value, F.struct("fetched_at", "request_id")).alias("announced")
+    latest = good_counts(pages).groupBy(F.try_to_date("window_end", "yyyy-MM-dd").alias("window_end")).agg(
+        F.max_by("announced", F.struct("fetched_at", "request_id")).alias("announced")
     )
     return latest
 

@@ -12,9 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.lookup_bounds import DATES_BROADCAST_MAX_ROWS
 from blotter.operators.dedup import earliest_copies, incidents
-from blotter.operators.lookup import bounded_broadcast
 from blotter.schema import BUSINESS_COLUMNS, STAGING_COLUMNS, STAGING_SCHEMA, type_name
 from blotter.sources.tables import conform
 
@@ -85,35 +83,37 @@ def range_count(staging: DataFrame, a=None, b=None) -> DataFrame:
 
 
 def new_records(records: DataFrame, staging: DataFrame) -> DataFrame:
-    """Distinct records (business columns) that equal no staging row.
+    """Distinct records (business columns) that equal no staging row."""
+    return not_staged(incidents(records), staging)
 
-    Equality is null-safe on all 28 columns. Staging is first cut to the
-    report dates the records carry (a broadcast semi join when the date list
-    is proven small), then both sides are made distinct, so the anti join
+
+def not_staged(records: DataFrame, staging: DataFrame) -> DataFrame:
+    """Rows of ``records``, distinct over the business columns, that equal no staging row there.
+
+    Equality is null-safe on all 28 columns. The report dates of the records
+    bound the staging scan with plain values, which reach the Parquet reader
+    and prune report-month folders. Both sides are distinct, so the anti join
     matches unique keys and a hot group of copies cannot skew it.
     """
-    recs = incidents(records)
-    if REPORT_MONTH in staging.columns:
-        # Stored by report month: read only the months the records carry. The
-        # list has one entry per calendar month, so it is small by nature.
-        months = [r[0] for r in recs.select(F.trunc("date_rptd", "month")).distinct().collect()]
-        keep = F.col(REPORT_MONTH).isin([m for m in months if m is not None])
-        if None in months:
-            keep = keep | F.col(REPORT_MONTH).isNull()
-        staging = staging.where(keep)
-    dates = recs.select("date_rptd").distinct()
-    existing = staging.select(*BUSINESS_COLUMNS).join(
-        bounded_broadcast(dates.withColumnRenamed("date_rptd", "_d"), DATES_BROADCAST_MAX_ROWS),
-        F.col("date_rptd").eqNullSafe(F.col("_d")),
-        "left_semi",
-    )
-    existing = incidents(existing).select(*[F.col(c).alias(f"_s_{c}") for c in BUSINESS_COLUMNS])
+    date = F.col("date_rptd")
+    low, high, undated = records.agg(F.min(date), F.max(date), F.count_if(date.isNull())).first()
+    for column, first in ((REPORT_MONTH, low and low.replace(day=1)), ("date_rptd", low)):
+        if column in staging.columns:
+            within = F.col(column).between(F.lit(first).cast("date"), F.lit(high).cast("date"))
+            staging = staging.where(within | F.col(column).isNull() if undated else within)
+    existing = incidents(staging).select(*[F.col(c).alias(f"_s_{c}") for c in BUSINESS_COLUMNS])
     cond = [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in BUSINESS_COLUMNS]
-    return recs.join(existing, cond, "left_anti")
+    return records.join(existing, cond, "left_anti")
+
+
+def month_layout(staging: DataFrame) -> DataFrame:
+    """Rows per report month and stored file, which shows what a partition overwrite has to rewrite."""
+    by = staging.groupBy(F.trunc("date_rptd", "month").alias("report_month"), F.col("_metadata.file_name").alias("file"))
+    return by.agg(F.count(F.lit(1)).alias("rows"))
 
 
-def with_new_ids(rows: DataFrame, staging: DataFrame | None = None, base=None) -> DataFrame:
-    """Staging-shaped rows with fresh unique ids above the table's current maximum.
+def with_new_ids(rows: DataFrame, staging: DataFrame | None = None, base=None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Staging-shaped rows (and the columns ``keep``) with fresh unique ids above the table's current maximum.
 
     ``monotonically_increasing_id`` is unique without a global sort. The base
     is either given (a stream computes it once at start) or a scalar subquery
@@ -124,7 +124,7 @@ def with_new_ids(rows: DataFrame, staging: DataFrame | None = None, base=None) -
     else:
         base = F.lit(int(base))
     out = rows.withColumn("id", base + F.monotonically_increasing_id() + 1)
-    return out.select("id", F.lit(None).cast("int").alias("_c0"), *BUSINESS_COLUMNS)
+    return out.select("id", F.lit(None).cast("int").alias("_c0"), *BUSINESS_COLUMNS, *keep)
 
 
 def append(rows: DataFrame, location: str) -> None:

@@ -23,6 +23,8 @@ WORDS_KEPT = 500_000
 SLICE_CHARS = 4_000_000
 #: A space between other white space may belong to the run or to the next word.
 UNCLEAR_SPACE = re.compile(r"\s (?=\s|\Z)")
+#: Words encoded in one call, where their ids can be told apart.
+JOINED_WORDS = 1000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -57,11 +59,29 @@ class Encoder:
             config = json.load(f)
         self.by_word = splits_at_spaces(config)
         self.words: dict[str, bytes] = {}  # by word, encoded with a space before it
+        vocabulary = self.library.get_vocab()
+        self.keeps_spaces = (config.get("pre_tokenizer") or {}).get("type") == "ByteLevel"
+        self.opens_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)  # ids of tokens that begin with a space
+        self.opens_word[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
 
     def whole(self, texts: Sequence[str]) -> list[bytes]:
         """Ids of each text as the library encodes it in one go."""
         return [np.array(e.ids, ID).tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def separate(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of each word with a space before it; many words share one call if each has one token with a space."""
+        if not self.keeps_spaces:
+            yield from self.whole([" " + w for w in words])
+            return
+        for k in range(0, len(words), JOINED_WORDS):
+            part = words[k : k + JOINED_WORDS]
+            ids = self.whole([" " + " ".join(part)])[0]
+            starts = (np.flatnonzero(self.opens_word[np.frombuffer(ids, ID)]) * ID.itemsize).tolist()
+            if len(starts) == len(part) and starts[0] == 0:
+                yield from (ids[a:b] for a, b in zip(starts, [*starts[1:], len(ids)], strict=True))
+            else:
+                yield from self.whole([" " + w for w in part])
+
     def encode(self, texts: Sequence[str | None]) -> Iterator[bytes]:
         """Ids of each text, in order; a null text has none."""
         part: list[str] = []
@@ -89,7 +109,7 @@ class Encoder:
         if len(self.words) > WORDS_KEPT:
             self.words = {}
         new = list(seen - self.words.keys())
-        self.words.update(zip(new, self.whole([" " + w for w in new]), strict=True))
+        self.words.update(zip(new, self.separate(new), strict=True))
         heads = iter(self.whole([words[0] if words else text for words, text in zip(split, texts, strict=True)]))
         table = self.words.__getitem__
         return [head + b"".join(map(table, words[1:])) if words else head for head, words in zip(heads, split, strict=True)]

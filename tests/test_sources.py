@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from blotter.jobs import loading
 from blotter.operators.frequency import unpivot_matrix
 from blotter.operators.sampling import sample_rows
 from blotter.plans import reports
@@ -105,3 +106,12 @@ def test_retry_fetches_only_missing_pages(spark, sf001, scratch):
     assert again.count() == 0
     monthly.record_attempt(spark, f"{scratch}/run_log", "monthly_incident_load", dt.date(2024, 7, 1), 2, "success", dt.datetime(2024, 7, 2, 3, 0))
     assert spark.read.parquet(f"{scratch}/run_log").count() == 1
+
+
+def test_fetched_windows_are_staged_once(spark, sf001, scratch):
+    # Made-up records behind saved responses.
+    records = [{"dr_no": f"new {k}", "date_rptd": "2024-06-15T00:00:00.000", "vict_age": "41"} for k in range(25)]
+    save_responses(scratch, "2024-06-01", "2024-07-01", records, size=10)
+    fetched = loading.fetch_window(spark, sf001, "file://" + scratch, "2024-07-01", f"{scratch}/staging", page_size=10)
+    assert sorted((r.dr_no, r.vict_age) for r in fetched.collect()) == sorted((r["dr_no"], 41) for r in records)
+    assert loading.fetch_window(spark, sf001, "file://" + scratch, "2024-07-01", f"{scratch}/staging", page_size=10).count() == 0

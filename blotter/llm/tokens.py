@@ -15,6 +15,7 @@ from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
+import regex
 
 ID = np.dtype("<u4")
 #: Words kept per worker (about 200 bytes each); the table starts anew beyond it.
@@ -23,6 +24,8 @@ WORDS_KEPT = 500_000
 SLICE_CHARS = 4_000_000
 #: A space between other white space may belong to the run or to the next word.
 UNCLEAR_SPACE = re.compile(r"\s (?=\s|\Z)")
+#: ASCII words, which normalisation leaves alone but for their case.
+PLAIN_WORD = re.compile(r"[\t\n\r!-~]*")
 #: Words encoded in one call, where their ids can be told apart.
 JOINED_WORDS = 1000
 
@@ -47,6 +50,18 @@ def splits_at_spaces(config: dict) -> bool:
     return bool(drops_spaces and "\\s\\p{L}" in first["pattern"].get("Regex", "") and set(steps) <= {"NFC", "Replace", "Lowercase"})
 
 
+def word_splitter(config: dict) -> regex.Pattern | None:
+    """The pattern that cuts a word into parts encoded on their own, for tokenizers that drop white space.
+
+    A pattern that looks around itself would cut a part differently when it stands alone; then there is none.
+    """
+    normalizers = (config.get("normalizer") or {}).get("normalizers", [])
+    first = ((config.get("pre_tokenizer") or {}).get("pretokenizers") or [{}])[0]
+    pattern = first.get("pattern", {}).get("Regex", "(?")
+    spaces = all(n["pattern"] == {"Regex": "\\s+"} for n in normalizers if n["type"] == "Replace")
+    return regex.compile(pattern) if spaces and "(?" not in pattern else None
+
+
 class Encoder:
     """Encodes texts with one tokenizer file, without added special tokens."""
 
@@ -59,6 +74,11 @@ class Encoder:
             config = json.load(f)
         self.by_word = splits_at_spaces(config)
         self.words: dict[str, bytes] = {}  # by word, encoded with a space before it
+        self.parts: dict[str, bytes] = {}  # of words, where the tokenizer cuts them further
+        self.splitter = word_splitter(config) if self.by_word else None
+        self.lowers = "Lowercase" in str(config.get("normalizer"))
+        added = [re.escape(t["content"]) for t in config.get("added_tokens", [])]
+        self.added = re.compile("|".join(added) or r"(?!)", re.IGNORECASE)
         vocabulary = self.library.get_vocab()
         self.keeps_spaces = (config.get("pre_tokenizer") or {}).get("type") == "ByteLevel"
         self.opens_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)  # ids of tokens that begin with a space
@@ -70,6 +90,9 @@ class Encoder:
 
     def separate(self, words: list[str]) -> Iterator[bytes]:
         """Ids of each word with a space before it; many words share one call if each has one token with a space."""
+        if self.splitter:
+            yield from self.by_part(words)
+            return
         if not self.keeps_spaces:
             yield from self.whole([" " + w for w in words])
             return
@@ -82,6 +105,16 @@ class Encoder:
             else:
                 yield from self.whole([" " + w for w in part])
 
+    def by_part(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of each word from those of its parts; words that normalisation may change go to the library whole."""
+        find, lower = self.splitter.findall, str.lower if self.lowers else str
+        split = [find(lower(w)) if PLAIN_WORD.fullmatch(w) and not self.added.search(w) else None for w in words]
+        new = list({part for parts in split if parts for part in parts} - self.parts.keys())
+        self.parts.update(zip(new, self.whole(new), strict=True))
+        others = iter(self.whole([" " + w for w, parts in zip(words, split, strict=True) if parts is None]))
+        table = self.parts.__getitem__
+        return (next(others) if parts is None else b"".join(map(table, parts)) for parts in split)
+
     def encode(self, texts: Sequence[str | None]) -> Iterator[bytes]:
         """Ids of each text, in order; a null text has none."""
         part: list[str] = []
@@ -100,14 +133,14 @@ class Encoder:
         split: list[list[str] | None] = []
         seen: set[str] = set()
         for text in texts:
-            if UNCLEAR_SPACE.search(text):
+            if not self.splitter and UNCLEAR_SPACE.search(text):
                 split.append(None)
                 continue
             first, *rest = text.split(" ")
             seen.update(rest)
             split.append([first, *rest])
         if len(self.words) > WORDS_KEPT:
-            self.words = {}
+            self.words, self.parts = {}, {}
         new = list(seen - self.words.keys())
         self.words.update(zip(new, self.separate(new), strict=True))
         heads = iter(self.whole([words[0] if words else text for words, text in zip(split, texts, strict=True)]))

@@ -55,16 +55,6 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``DataFrame.checkpoint`` at the shared work folder if it is not set."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if not current:
-        sc.setCheckpointDir(work_root(spark) + "/rdd")
-        current = sc.getCheckpointDir()
-    return current
-
-
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the work root for one run of ``job``."""
     return f"{work_root(spark)}/blotter/{job}/{uuid.uuid4().hex}"

@@ -105,6 +105,25 @@ def test_repeated_lines(spark):
     assert [r.text for r in rows] == [None, "", texts[2], "short\nand a line that nobody else has", "", "short\n\nshort", ""]
 
 
+def test_edited_lines(spark):
+    """One changed word in lines of 5 to 80 words, and two or more in some, at any place."""
+    pick = random.Random(6)
+    word = lambda: "".join(pick.choices("abcdefghij", k=8))
+    texts = []
+    for size in range(5, 81):
+        for changed in (1, 1, 1, 2, max(1, size // 12)):
+            line = [word() for _ in range(size)]
+            other = list(line)
+            for k in pick.sample(range(size), changed):
+                other[k] = other[k][:6] + "xy"
+            texts += [" ".join(line), " ".join(other)]
+    found = {r.doc_id for r in lines.repeated_lines(documents(spark, texts)).collect()}
+    assert all(k % 2 for k in found)
+    assert len(found) >= 0.98 * len(texts) / 2
+    ones = {k for k in range(1, len(texts), 2) if k // 2 % 5 < 3}
+    assert len(found & ones) >= 0.995 * len(ones)
+
+
 def test_linked_vectors(spark):
     draw = np.random.default_rng(5)
     centres = draw.standard_normal((6, 16))

@@ -51,16 +51,17 @@ def best_end(item: str, text: str) -> tuple[int, int]:
 
 
 class Items:
-    """Benchmark items ready for searching."""
+    """Benchmark items ready for searching, known by their place: ids may repeat or be missing."""
 
-    def __init__(self, items: list[tuple[int, str]], rate: float) -> None:
+    def __init__(self, items: list[tuple[int | None, str]], rate: float) -> None:
         import ahocorasick
 
-        self.items = {i: t for i, text in items if (t := normalise(text))}
-        self.edits = {i: int(len(t) * rate) for i, t in self.items.items()}
+        found = dict.fromkeys((i, t) for i, text in items if (t := normalise(text)))
+        self.ids, self.items = [i for i, _ in found], [t for _, t in found]
+        self.edits = [int(len(t) * rate) for t in self.items]
         self.search = ahocorasick.Automaton()
         by_piece: dict[str, list[tuple[int, int]]] = {}
-        for i, t in self.items.items():
+        for i, t in enumerate(self.items):
             for at, piece in pieces(t, self.edits[i]):
                 by_piece.setdefault(piece, []).append((i, at))
         for piece, where in by_piece.items():
@@ -69,7 +70,7 @@ class Items:
             self.search.make_automaton()
 
     def inside(self, text: str | None) -> dict[int, tuple[int, int]]:
-        """Items in ``text``: their smallest distance and where in the normalised text that match ends."""
+        """Places of the items in ``text``: their smallest distance and where in the normalised text that match ends."""
         found: dict[int, tuple[int, int]] = {}
         if not self.items or not text:
             return found
@@ -87,7 +88,7 @@ class Items:
         return found
 
 
-def benchmark_passes(benchmark: DataFrame) -> list[list[tuple[int, str]]]:
+def benchmark_passes(benchmark: DataFrame) -> list[list[tuple[int | None, str]]]:
     """All items, in lists of bounded size."""
     rows = benchmark.select("item_id", "text").where("text is not null").dropDuplicates()
     passes, size = [[]], 0
@@ -106,14 +107,15 @@ def find_items(documents: DataFrame, benchmark: DataFrame, rate: float = ERROR_R
     ``rate`` allows that many edits per character of an item. Case and white
     space don't count. Null and empty texts hold nothing and null or empty items
     are in nothing; an item that occurs repeatedly in a document is returned
-    once, with its closest match. Other columns are ignored.
+    once, with its closest match. Different texts with one ``item_id``, or with
+    none, are different items. Other columns are ignored.
     """
 
-    def searching(items: list[tuple[int, str]]):
+    def searching(items: list[tuple[int | None, str]]):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ready = Items(items, rate)
             for batch in batches:
-                out = [(d, i, n, end) for d, x in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True) for i, (n, end) in ready.inside(x.as_py()).items()]
+                out = [(d, ready.ids[i], n, end) for d, x in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True) for i, (n, end) in ready.inside(x.as_py()).items()]
                 if out:
                     kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64())
                     yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*out, strict=True), kinds)), ["doc_id", "item_id", "distance", "match_end"])
@@ -130,7 +132,7 @@ def find_items(documents: DataFrame, benchmark: DataFrame, rate: float = ERROR_R
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rate: float = ERROR_RATE) -> DataFrame:
     """The documents, with all their columns, that hold no benchmark item."""
 
-    def clean(items: list[tuple[int, str]]):
+    def clean(items: list[tuple[int | None, str]]):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ready = Items(items, rate)
             for batch in batches:

@@ -37,6 +37,16 @@ def test_items_in_documents(spark):
     assert decontamination.find_items(given, items.where("item_id < 0")).count() == 0
 
 
+def test_items_without_own_ids(spark):
+    other = "How many of the lamps along the northern quay still burned when the last ferry came in?"
+    given = spark.createDataFrame([(1, ITEM), (2, other), (3, "nothing here")], "doc_id long, text string")
+    for item_id in (7, None):
+        items = spark.createDataFrame([(item_id, ITEM), (item_id, other), (item_id, other.upper())], "item_id long, text string")
+        found = decontamination.find_items(given, items).collect()
+        assert sorted((r.doc_id, r.item_id, r.distance) for r in found) == [(1, item_id, 0), (2, item_id, 0)]
+        assert [r.doc_id for r in decontamination.drop_contaminated(given, items).collect()] == [3]
+
+
 def test_languages(spark, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet")
     model = language.fit(documents.where(~language.held_out()))

@@ -22,8 +22,8 @@ CELLS = 4096
 SAMPLE, CENTROIDS = 300, 4
 #: Languages learned at most, the most frequent ones first.
 LANGUAGES = 500
-#: A text is rejected below this part of the lowest cosine of a sampled text to its own language.
-REJECT = 0.3
+#: A text is rejected below this part of a cosine to their own language that all but a few sampled texts reach.
+REJECT, FEW = 0.3, 0.05
 SLICE_CHARS = 2_000_000
 
 
@@ -49,7 +49,7 @@ class Centroids:
     languages: list[str]  # of each centroid
     vectors: np.ndarray
     weights: np.ndarray
-    least: float
+    least: np.ndarray  # cosine below which a text is rejected, of each centroid
 
     def vector(self, text: str) -> np.ndarray:
         v = np.log1p(count_cells(text)) * self.weights
@@ -62,7 +62,7 @@ class Centroids:
         cosines = self.vectors @ self.vector(text)
         best = int(cosines.argmax())
         score = float(min(1.0, max(0.0, cosines[best])))
-        return self.languages[best], score, score < self.least
+        return self.languages[best], score, score < float(self.least[best])
 
 
 def cluster(vectors: np.ndarray, k: int, turns: int = 10) -> np.ndarray:
@@ -87,26 +87,28 @@ def fit(labelled: DataFrame, sample: int = SAMPLE, centroids: int = CENTROIDS) -
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array([any(map(str.isalpha, x.as_py())) for x in batch["text"]], pa.bool_()))
             cells = [count_cells(x.as_py()).tobytes() for x in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["lang"], batch["h"], pa.array(cells, pa.binary())], ["lang", "h", "cells"])
 
     found = chosen.dropDuplicates(["lang", "h"]).select("lang", "h", "text").mapInArrow(run, "lang string, h long, cells binary")
-    texts = sorted((r["lang"], r["h"], r["cells"]) for r in found.collect())  # bounded by sample and languages
+    texts = sorted((r["lang"], r["h"], r["cells"]) for r in found.collect() if any(r["cells"]))  # bounded by sample and languages
     if not texts:
-        return Centroids([], np.zeros((0, CELLS), np.float32), np.ones(CELLS, np.float32), 0.0)
+        return Centroids([], np.zeros((0, CELLS), np.float32), np.ones(CELLS, np.float32), np.zeros(0))
     counts = np.stack([np.frombuffer(c, np.float32) for _, _, c in texts])
     weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 1
     vectors = np.log1p(counts) * weights
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     labels = np.array([lang for lang, _, _ in texts])
-    names, centres, least = [], [], 1.0
+    names, centres, least = [], [], []
     for lang in sorted(set(labels)):
         own = vectors[labels == lang]
         found_centres = cluster(own, centroids)
-        least = min(least, float((own @ found_centres.T).max(1).min()))
+        usual = np.quantile((own @ found_centres.T).max(1), FEW, method="higher")
+        least += [REJECT * usual] * len(found_centres)
         names += [str(lang)] * len(found_centres)
         centres.append(found_centres)
-    return Centroids(names, np.vstack(centres).astype(np.float32), weights, REJECT * least)
+    return Centroids(names, np.vstack(centres).astype(np.float32), weights, np.array(least))
 
 
 def identify(documents: DataFrame, model: Centroids) -> DataFrame:

@@ -47,6 +47,15 @@ def test_items_without_own_ids(spark):
         assert [r.doc_id for r in decontamination.drop_contaminated(given, items).collect()] == [3]
 
 
+def test_labelled_texts_without_letters(spark, sf001):
+    documents = spark.read.parquet(f"{sf001}/documents.parquet").select("text", "lang")
+    empty = spark.createDataFrame([("", "en"), ("12 !", "en"), ("\u2014 7", "xx")], "text string, lang string")
+    plain, model = language.fit(documents), language.fit(documents.unionByName(empty))
+    assert model.languages == plain.languages
+    assert model.least.min() > 0.5 * plain.least.min() > 0
+    assert model.nearest("漢字仮名" * 9)[2]
+
+
 def test_languages(spark, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet")
     model = language.fit(documents.where(~language.held_out()))

@@ -1,8 +1,9 @@
 """Near-duplicate embeddings by sorted projection passes.
 
-In each pass the vectors of a label are ordered by a string of random hash bits,
-which are the signs of random projections, so that close vectors tend to stand
-side by side. Each is compared with its nearest places in that order, and the
+Equal vectors are searched as one. In each pass the vectors of a label are
+ordered by a string of random hash bits, which are the signs of random projections
+from the label's mean, so that close vectors tend to stand side by side. Labels
+with more vectors get more passes. Each is compared with its nearest places in that order, and the
 pairs that cosine confirms in any pass are joined to groups. Inside a group all
 vectors are then compared, in blocks, to count every link exactly.
 """
@@ -21,8 +22,10 @@ from blotter.llm.graph import components
 from blotter.session import run_folder
 
 COSINE = 0.93
-#: A pair at the threshold agrees in 10 bits with probability 0.27, so 32 passes miss it once in 20,000 times.
-PASSES, BITS, WINDOW = 32, 64, 16
+#: Passes at least; more are made until a pair at the threshold is missed once in 20,000 times.
+PASSES, BITS, WINDOW, MISSED = 32, 64, 16, 1 / 20_000
+#: Where most vectors of a label are nearly linked, passes are counted for this cosine from the mean.
+LEAST_CENTRED = 0.7
 #: Vectors of a group that are compared with each other in one task.
 BLOCK = 1024
 
@@ -42,6 +45,32 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(list(map(pa.array, columns, (pa.int64(), pa.string(), pa.binary()))), ["vec_id", "label", "unit"])
 
 
+def passes(vectors: int, mean_cosine: float, cosine: float) -> int:
+    """Passes for a label: a pair must agree in as many bits as leave one window of vectors."""
+    centred = min(max((cosine - mean_cosine) / max(1 - mean_cosine, 1e-9), LEAST_CENTRED), 0.9999)
+    agree = (1 - np.arccos(centred) / np.pi) ** max(1.0, np.log2(vectors / WINDOW))
+    return max(PASSES, int(np.ceil(np.log(MISSED) / np.log1p(-agree))))
+
+
+def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number and sum of the vectors of each label and length in a batch."""
+    for batch in batches:
+        rows = batch.to_pandas()
+        out = [(label, size, len(own), np.frombuffer(b"".join(own)).reshape(len(own), -1).sum(0).tobytes()) for (label, size), own in rows.groupby(["label", "size"])["unit"]]
+        if out:
+            kinds = (pa.string(), pa.int32(), pa.int64(), pa.binary())
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*out, strict=True), kinds)), ["label", "size", "n", "total"])
+
+
+def _means(cosine: float):
+    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        n = int(rows["n"].sum())
+        mean = np.frombuffer(b"".join(rows["total"])).reshape(len(rows), -1).sum(0) / n
+        return pd.DataFrame({"label": [key[0]], "size": [key[1]], "mean": [mean.tobytes()], "passes": [passes(n, float(mean @ mean), cosine)]})
+
+    return run
+
+
 def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each vector once per pass, with its hash bits in that pass."""
     for batch in batches:
@@ -50,11 +79,14 @@ def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = pa.array([k for k, u in enumerate(units) if len(u) == size])
             part = batch.take(own)
             x = np.frombuffer(b"".join(part["unit"].to_pylist())).reshape(len(own), -1)
-            for turn in range(PASSES):
+            centred = x - np.frombuffer(b"".join(batch["mean"].take(own).to_pylist())).reshape(x.shape)
+            turns = batch["passes"].take(own).to_numpy()
+            for turn in range(turns.max()):
+                now = np.flatnonzero(turns > turn)
                 planes = np.random.default_rng(turn).standard_normal((x.shape[1], BITS))
-                codes = [c.tobytes() for c in np.packbits(x @ planes > 0, axis=1)]
-                order = [pa.array([turn] * len(own), pa.int32()), pa.array(codes, pa.binary())]
-                yield pa.RecordBatch.from_arrays([*order, *(part[c] for c in ("label", "vec_id", "unit"))], ["pass", "code", "label", "vec_id", "unit"])
+                codes = [c.tobytes() for c in np.packbits(centred[now] @ planes > 0, axis=1)]
+                order = [pa.array([turn] * len(now), pa.int32()), pa.array(codes, pa.binary())]
+                yield pa.RecordBatch.from_arrays([*order, *(part[c].take(pa.array(now)) for c in ("label", "vec_id", "unit"))], ["pass", "code", "label", "vec_id", "unit"])
 
 
 def _neighbours(cosine: float):
@@ -121,10 +153,16 @@ def near_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
 
     once = embeddings.select("vec_id", "label", "embedding").dropDuplicates(["vec_id"])
     units = stored(once.mapInArrow(_units, "vec_id long, label string, unit binary"), "units")
-    coded = units.mapInArrow(_codes, "pass int, code binary, label string, vec_id long, unit binary")
+    same = units.groupBy("label", "unit").agg(F.min("vec_id").alias("vec_id"), F.count("vec_id").alias("times"))
+    same = stored(same.withColumn("size", F.length("unit")), "same")
+    sums = same.select("label", "size", "unit").mapInArrow(_sums, "label string, size int, n long, total binary")
+    means = stored(sums.groupBy("label", "size").applyInPandas(_means(cosine), "label string, size int, mean binary, passes int"), "means")
+    coded = same.join(means, ["label", "size"]).select("vec_id", "label", "unit", "mean", "passes").mapInArrow(_codes, "pass int, code binary, label string, vec_id long, unit binary")
     order = ["pass", "label", "code", "vec_id"]
     coded = stored(coded, "coded").repartitionByRange(*order).sortWithinPartitions(*order)
     found = coded.mapInArrow(_neighbours(cosine), "a long, b long").distinct()
+    copied = same.where("times > 1").select("label", "unit", F.col("vec_id").alias("a"))
+    found = found.unionByName(units.join(copied, ["label", "unit"]).where("a != vec_id").select("a", F.col("vec_id").alias("b")))
     groups = stored(components(found), "groups")
 
     sizes = groups.groupBy("component").agg(F.ceil(F.count("node") / BLOCK).alias("blocks"))

@@ -138,6 +138,21 @@ def test_linked_vectors(spark):
     assert sorted(map(tuple, found)) == want
 
 
+def test_vectors_far_from_zero(spark):
+    """Planted pairs are found in a large label whose vectors all point to one side."""
+    draw = np.random.default_rng(8)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    side = np.eye(32)[0]
+    x = unit(unit(draw.standard_normal((3000, 32))) * 0.3**0.5 + side * 0.7**0.5)
+    away = draw.standard_normal((200, 32))
+    away = unit(away - (away * x[:200]).sum(1, keepdims=True) * x[:200])
+    x = np.vstack([x, 0.935 * x[:200] + (1 - 0.935**2) ** 0.5 * away])
+    rows = [(k, v, 0) for k, v in enumerate(x.tolist())]
+    found = {r.vec_id: r.component_id for r in vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert all(found[k] == found[3000 + k] for k in range(200))
+    assert vectors.passes(1_000_000, 0.0, 0.93) > 2 * vectors.passes(10_000, 0.0, 0.93)
+
+
 def test_no_rows(spark):
     none = documents(spark, ["x"]).where("doc_id < 0")
     assert minhash.near_duplicates(none).count() == 0

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import decontamination, language, lines, minhash, packing, passages, sharding, token_counts, token_shards, vectors
+from blotter.llm import alignment, byte_pairs, decontamination, language, lines, minhash, packing, passages, sharding, token_counts, token_shards, vectors
 from blotter.llm.tokens import tokenizer_path
 from blotter.session import run_folder
 from blotter.sources.tables import read_table
@@ -68,3 +68,14 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document without the 50-byte strings of earlier ones."""
     found = passages.remove_passages(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte-level and sentencepiece tokens of every text, linked where they end together."""
+    paths = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    return alignment.align_tokens(read_table(spark, data_dir, "documents"), *paths, ends_only=True)
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text encoded by byte pairs and decoded again."""
+    return byte_pairs.check_round_trip(read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.tiktoken"))

@@ -24,25 +24,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm.tokens import byte_level
 from blotter.session import run_folder
 
 #: Characters whose pairs are counted together, and words kept per worker: these bound its memory.
-SLICE_CHARS, WORDS_KEPT, LONG_WORD = 4_000_000, 250_000, 64
+SLICE_CHARS, WORDS_KEPT, LONG_WORD = 4_000_000, 180_000, 64
 #: A space beside other white space, or at an end of the text, may not be where both tokenizers begin anew.
 UNCLEAR_SPACE = re.compile(r" (?:(?<!\S )|(?!\S))")
 CLEAR_SPACE = re.compile(r"(?<=\S) (?=\S)")
-#: Bytes that byte-level vocabularies write as themselves; the others follow as characters from 256 on.
-SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
-
-
-def byte_level(vocabulary: dict[str, int]) -> list[bytes]:
-    """The bytes of each id of a byte-level vocabulary."""
-    hidden = [b for b in range(256) if b not in SHOWN]
-    table = {b: b for b in SHOWN} | {256 + k: b for k, b in enumerate(hidden)}
-    out = [b""] * (max(vocabulary.values(), default=-1) + 1)
-    for token, i in vocabulary.items():
-        out[i] = token.translate(table).encode("latin-1", "replace")
-    return out
 
 
 def piece_bytes(piece: str) -> bytes:

@@ -22,10 +22,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.tokens import ID, UNCLEAR_SPACE
+from blotter.llm.tokens import ID, SPLIT, UNCLEAR_SPACE
 
-#: How texts are cut into words that are encoded on their own.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A text may be cut before any white space that follows something else.
 CUT = regex.compile(r"(?<=\S)\s")
 #: Characters split into words at a time, transitions and words kept: these bound a worker's memory.

@@ -18,14 +18,22 @@ import numpy as np
 import regex
 
 ID = np.dtype("<u4")
-#: Words kept per worker (about 200 bytes each); the table starts anew beyond it.
-WORDS_KEPT = 500_000
+#: Words kept per worker (about 200 bytes each); beyond it only words still in use stay.
+WORDS_KEPT = 300_000
+#: Longer words are encoded whenever they occur.
+LONG_WORD = 64
 #: Characters split into words at a time, which bounds a worker's memory.
 SLICE_CHARS = 4_000_000
 #: A space between other white space may belong to the run or to the next word.
 UNCLEAR_SPACE = re.compile(r"\s (?=\s|\Z)")
-#: ASCII words, which normalisation leaves alone but for their case.
-PLAIN_WORD = re.compile(r"[\t\n\r!-~]*")
+#: Words that normalisation leaves alone but for their case.
+PLAIN_WORD = re.compile("[\t\n\r!-~\u00a1-\u00ff]*")
+#: How byte-level tokenizers cut texts into words that are encoded on their own.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Bytes that byte-level vocabularies write as themselves; the others follow as characters from 256 on.
+SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+#: Parts of words, as a vocabulary that marks the end of a part writes them.
+LETTERS = re.compile(r"[a-z]+(</w>)?")
 #: Words encoded in one call, where their ids can be told apart.
 JOINED_WORDS = 1000
 
@@ -35,6 +43,16 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def byte_level(vocabulary: dict[str, int]) -> list[bytes]:
+    """The bytes of each id of a byte-level vocabulary."""
+    hidden = [b for b in range(256) if b not in SHOWN]
+    table = {b: b for b in SHOWN} | {256 + k: b for k, b in enumerate(hidden)}
+    out = [b""] * (max(vocabulary.values(), default=-1) + 1)
+    for token, i in vocabulary.items():
+        out[i] = token.translate(table).encode("latin-1", "replace")
+    return out
+
+
 def splits_at_spaces(config: dict) -> bool:
     """True if every word with its leading space is encoded on its own."""
     if config.get("truncation") or config.get("padding"):
@@ -62,6 +80,24 @@ def word_splitter(config: dict) -> regex.Pattern | None:
     return regex.compile(pattern) if spaces and "(?" not in pattern else None
 
 
+def merger(config: dict, tokens: Sequence[bytes | None], split: str):
+    """The file's merges as the tiktoken library runs them, which takes a fifth of the time; ``tokens`` by id.
+
+    None where ids don't follow the order of merges, on which that library relies.
+    """
+    from tiktoken import Encoding
+
+    model = config["model"]
+    made = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model.get("merges", [])]
+    if model.get("dropout") or model.get("ignore_merges") or made != sorted(set(made)):
+        return None
+    return Encoding("words", pat_str=split, mergeable_ranks={t: i for i, t in enumerate(tokens) if t}, special_tokens={})
+
+
+def last_upper(token: str) -> str:
+    return token[:-1] + token[-1:].upper()
+
+
 class Encoder:
     """Encodes texts with one tokenizer file, without added special tokens."""
 
@@ -74,6 +110,7 @@ class Encoder:
             config = json.load(f)
         self.by_word = splits_at_spaces(config)
         self.words: dict[str, bytes] = {}  # by word, encoded with a space before it
+        self.earlier: dict[str, bytes] = {}  # words from before the table was last emptied
         self.parts: dict[str, bytes] = {}  # of words, where the tokenizer cuts them further
         self.splitter = word_splitter(config) if self.by_word else None
         self.lowers = "Lowercase" in str(config.get("normalizer"))
@@ -81,8 +118,19 @@ class Encoder:
         self.added = re.compile("|".join(added) or r"(?!)", re.IGNORECASE)
         vocabulary = self.library.get_vocab()
         self.keeps_spaces = (config.get("pre_tokenizer") or {}).get("type") == "ByteLevel"
-        self.opens_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)  # ids of tokens that begin with a space
-        self.opens_word[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
+        self.marked = np.zeros(max(vocabulary.values(), default=0) + 1, bool)  # ids that begin a word, or end a part of one
+        self.merges = None
+        if self.by_word and self.keeps_spaces:
+            self.marked[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
+            self.merges = merger(config, byte_level(config["model"]["vocab"]), SPLIT)
+        elif self.splitter and config["model"].get("end_of_word_suffix") == "</w>":
+            # Letters alone need no bytes above 127; a capital stands for the last letter of a part.
+            tokens: list[bytes | None] = [None] * len(self.marked)
+            for token, i in config["model"]["vocab"].items():
+                if LETTERS.fullmatch(token):
+                    tokens[i] = (last_upper(token[:-4]) if token.endswith("</w>") else token).encode()
+                    self.marked[i] = token.endswith("</w>")
+            self.merges = merger(config, tokens, "[a-z]*[A-Z]")
 
     def whole(self, texts: Sequence[str]) -> list[bytes]:
         """Ids of each text as the library encodes it in one go."""
@@ -98,19 +146,30 @@ class Encoder:
             return
         for k in range(0, len(words), JOINED_WORDS):
             part = words[k : k + JOINED_WORDS]
-            ids = self.whole([" " + " ".join(part)])[0]
-            starts = (np.flatnonzero(self.opens_word[np.frombuffer(ids, ID)]) * ID.itemsize).tolist()
+            text = " " + " ".join(part)
+            ids = self.whole([text])[0] if self.merges is None or self.added.search(text) else np.array(self.merges.encode_ordinary(text), ID).tobytes()
+            starts = (np.flatnonzero(self.marked[np.frombuffer(ids, ID)]) * ID.itemsize).tolist()
             if len(starts) == len(part) and starts[0] == 0:
                 yield from (ids[a:b] for a, b in zip(starts, [*starts[1:], len(ids)], strict=True))
             else:
                 yield from self.whole([" " + w for w in part])
 
+    def letters(self, parts: list[str]) -> Iterator[bytes]:
+        """Ids of parts of words that hold nothing but the letters a to z."""
+        ids = np.array(self.merges.encode_ordinary("".join(map(last_upper, parts))), ID)
+        ends = ((np.flatnonzero(self.marked[ids]) + 1) * ID.itemsize).tolist()
+        ids = ids.tobytes()
+        return (ids[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)) if parts else iter(())
+
     def by_part(self, words: list[str]) -> Iterator[bytes]:
         """Ids of each word from those of its parts; words that normalisation may change go to the library whole."""
         find, lower = self.splitter.findall, str.lower if self.lowers else str
         split = [find(lower(w)) if PLAIN_WORD.fullmatch(w) and not self.added.search(w) else None for w in words]
-        new = list({part for parts in split if parts for part in parts} - self.parts.keys())
-        self.parts.update(zip(new, self.whole(new), strict=True))
+        new = {part for parts in split if parts for part in parts if part not in self.parts}
+        letters = [part for part in new if self.merges and self.lowers and LETTERS.fullmatch(part)]
+        self.parts.update(zip(letters, self.letters(letters), strict=True))
+        others = list(new.difference(letters))
+        self.parts.update(zip(others, self.whole(others), strict=True))
         others = iter(self.whole([" " + w for w, parts in zip(words, split, strict=True) if parts is None]))
         table = self.parts.__getitem__
         return (next(others) if parts is None else b"".join(map(table, parts)) for parts in split)
@@ -140,12 +199,18 @@ class Encoder:
             seen.update(rest)
             split.append([first, *rest])
         if len(self.words) > WORDS_KEPT:
-            self.words, self.parts = {}, {}
-        new = list(seen - self.words.keys())
-        self.words.update(zip(new, self.separate(new), strict=True))
+            self.words, self.earlier, self.parts = {}, self.words, {}
+        new = [w for w in seen if w not in self.words]
+        self.words.update((w, self.earlier[w]) for w in new if w in self.earlier)
+        unknown = [w for w in new if w not in self.earlier]
+        self.words.update(zip(unknown, self.separate(unknown), strict=True))
         heads = iter(self.whole([words[0] if words else text for words, text in zip(split, texts, strict=True)]))
         table = self.words.__getitem__
-        return [head + b"".join(map(table, words[1:])) if words else head for head, words in zip(heads, split, strict=True)]
+        out = [head + b"".join(map(table, words[1:])) if words else head for head, words in zip(heads, split, strict=True)]
+        for word in new:
+            if len(word) > LONG_WORD:
+                del self.words[word]
+        return out
 
 
 @lru_cache(maxsize=2)

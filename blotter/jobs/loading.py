@@ -6,16 +6,18 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from blotter.functions.ids import key_tag
 from blotter.jobs import code_labels, staging
 from blotter.operators.sampling import sample_rows
 from blotter.plans import api_loads, monthly, quality
-from blotter.schema import BUSINESS_COLUMNS, STAGING_COLUMNS
+from blotter.schema import BUSINESS_COLUMNS, CLEAN_COLUMNS, STAGING_COLUMNS, STAGING_SCHEMA
 from blotter.session import run_folder
 from blotter.sources import api, csv_lines, feed, sinks
 from blotter.sources import staging as stg
 from blotter.sources.tables import has_parquet, read_table
+from blotter.sources.versions import VersionedTable
 from blotter.streaming.current_reports import current_reports as _current_reports
 
 
@@ -105,15 +107,13 @@ def staging_snapshot(spark: SparkSession, data_dir: str, target: str | None = No
 
 
 def staging_compact(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the compacted staging table as a new table version and return it.
+    """Put the staging table below ``target`` in the place of itself without repeated rows.
 
-    The new version is partitioned by report month, so run-window reads
-    prune to the two months a window touches.
+    The loads that share this folder read the compacted rows from then on,
+    kept by report month, while running ones can finish with the old files.
     """
-    folder = target or run_folder(spark, "staging_compact")
-    compacted = stg.by_report_month(stg.compact(staging(spark, data_dir)))
-    compacted.write.mode("overwrite").partitionBy(stg.REPORT_MONTH).parquet(f"{folder}/crime_staging")
-    return spark.read.parquet(f"{folder}/crime_staging").select(*STAGING_COLUMNS)
+    table = staging_table(spark, data_dir, target or run_folder(spark, "staging_compact"))
+    return table.replace(stg.compact(table.read())).select(*STAGING_COLUMNS)
 
 
 def staging_create(spark: SparkSession, data_dir: str, location: str | None = None, name: str = "crime_staging") -> DataFrame:
@@ -141,22 +141,21 @@ def current_reports(spark: SparkSession, data_dir: str, target: str | None = Non
     return spark.read.parquet(f"{folder}/current_reports")
 
 
-def staged_so_far(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """The stored staging table with the loads appended below ``folder``."""
-    current = staging(spark, data_dir).select(*STAGING_COLUMNS)
-    if has_parquet(spark, f"{folder}/loads"):
-        current = current.unionByName(spark.read.parquet(f"{folder}/loads").select(*STAGING_COLUMNS))
-    return current
+def staging_table(spark: SparkSession, data_dir: str, folder: str) -> VersionedTable:
+    """The staging table that all loads below ``folder`` share; it begins with the stored one."""
+    return VersionedTable(spark, f"{folder}/crime_staging", STAGING_SCHEMA, initial=staging(spark, data_dir))
 
 
-def _stage(spark: SparkSession, records: DataFrame, current: DataFrame, folder: str) -> DataFrame:
-    """Append records to the loads of their run dates with new ids; return what was written."""
-    run = uuid.uuid4().hex
-    rows = stg.with_new_ids(records, current, keep=("ds",)).withColumn("run", F.lit(run))
-    rows.write.mode("append").partitionBy("ds", "run").parquet(f"{folder}/loads")
-    if not has_parquet(spark, f"{folder}/loads"):
-        return rows.limit(0)
-    return spark.read.schema(rows.schema).parquet(f"{folder}/loads").where(F.col("run") == run)
+def clean_table(spark: SparkSession, folder: str) -> VersionedTable:
+    """The clean table of the loads below ``folder``, kept by report month."""
+    schema = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in CLEAN_COLUMNS))
+    return VersionedTable(spark, f"{folder}/clean", schema, "date_reported")
+
+
+def api_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything the API answered, to first and to repeated requests."""
+    columns = api_loads.ANSWER_COLUMNS
+    return pages(spark, data_dir).select(*columns).unionByName(read_table(spark, data_dir, "retry_pages").select(*columns))
 
 
 def api_load(spark: SparkSession, data_dir: str, staging_dir: str | None = None) -> DataFrame:
@@ -165,9 +164,24 @@ def api_load(spark: SparkSession, data_dir: str, staging_dir: str | None = None)
     Loads go to ``staging_dir``; a second run with the same folder adds nothing.
     """
     folder = staging_dir or run_folder(spark, "api_load")
-    current, columns = staged_so_far(spark, data_dir, folder), api_loads.ANSWER_COLUMNS
-    answers = pages(spark, data_dir).select(*columns).unionByName(read_table(spark, data_dir, "retry_pages").select(*columns))
-    return _stage(spark, api_loads.complete_windows(answers, current), current, folder).select(*BUSINESS_COLUMNS)
+    table = staging_table(spark, data_dir, folder)
+    current = table.read()
+    return table.append(stg.with_new_ids(api_loads.complete_windows(api_answers(spark, data_dir), current), current)).select(*BUSINESS_COLUMNS)
+
+
+def run_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Catch up the monthly schedule: load every run date in order and rebuild the report months each one touches.
+
+    Staging is compacted first, so that every later run reads distinct rows.
+    Both tables stay below ``target``; a second backfill there adds nothing.
+    """
+    folder = target or run_folder(spark, "run_backfill")
+    table = staging_table(spark, data_dir, folder)
+    if not table.version()[0]:
+        table.replace(stg.compact(table.read()))
+    parsed = f"{folder}/parsed/{uuid.uuid4().hex}"
+    done = monthly.backfill(api_answers(spark, data_dir), table, clean_table(spark, folder), code_labels(spark, data_dir), parsed)
+    return spark.createDataFrame(done, "ds date, state string, added bigint, months array<date>, staging_rows bigint, month_rows bigint")
 
 
 def fetch_window(spark: SparkSession, data_dir: str, url: str, ds, staging_dir: str, page_size: int = 50_000) -> DataFrame:
@@ -175,10 +189,10 @@ def fetch_window(spark: SparkSession, data_dir: str, url: str, ds, staging_dir:
 
     Each page is one task, so Spark asks again for a page whose answer was bad.
     """
-    current, end = staged_so_far(spark, data_dir, staging_dir), stg.as_date(ds)
+    table, end = staging_table(spark, data_dir, staging_dir), stg.as_date(ds)
+    current = table.read()
     records = api.read_window(spark, url, monthly.month_before(end).isoformat(), end.isoformat(), page_size)
-    fresh = stg.new_records(records, current).withColumn("ds", F.lit(end))
-    return _stage(spark, fresh, current, staging_dir).select(*BUSINESS_COLUMNS)
+    return table.append(stg.with_new_ids(stg.new_records(records, current), current)).select(*BUSINESS_COLUMNS)
 
 
 def restart_runs(spark: SparkSession, data_dir: str, staging_dir: str | None = None) -> DataFrame:
@@ -187,14 +201,17 @@ def restart_runs(spark: SparkSession, data_dir: str, staging_dir: str | None = N
     Loads and attempts go to ``staging_dir``; a date that succeeded there is not restarted again.
     """
     folder = staging_dir or run_folder(spark, "restart_runs")
-    current, first, again = staged_so_far(spark, data_dir, folder), pages(spark, data_dir), read_table(spark, data_dir, "retry_pages")
+    table, first, again = staging_table(spark, data_dir, folder), pages(spark, data_dir), read_table(spark, data_dir, "retry_pages")
+    current = table.read()
     run_log = read_table(spark, data_dir, "run_log")
     if has_parquet(spark, f"{folder}/run_log"):
         run_log = run_log.unionByName(spark.read.parquet(f"{folder}/run_log").select(run_log.columns))
     attempt = f"{folder}/attempts/{uuid.uuid4().hex}"
     api_loads.restarts(run_log, first, again).write.parquet(attempt)
     plan = spark.read.parquet(attempt)
-    staged = _stage(spark, api_loads.restarted_records(plan, first, again, current), current, folder)
+    api_loads.restarted_records(plan, first, again, current).write.parquet(f"{attempt}-records")
+    staged = spark.read.parquet(f"{attempt}-records")
+    table.append(stg.with_new_ids(staged, current))
     now = F.current_timestamp().cast("timestamp_ntz")
     last_id = run_log.agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0]
     job = run_log.groupBy("ds").agg(F.max("dag_id").alias("dag_id"))
@@ -218,7 +235,7 @@ def ingest_window(spark: SparkSession, data_dir: str, ds=None, staging_dir: str
     """Append the new records of one run window to staging; return the appended rows.
 
     ``ds`` defaults to the latest window with good pages. Appends go to
-    ``staging_dir`` (a folder of loads beside the stored table); records
+    ``staging_dir``, whose table begins with the stored one; records
     already staged there or in the stored table are skipped, so running the
     same ``ds`` again appends nothing.
     """
@@ -226,12 +243,10 @@ def ingest_window(spark: SparkSession, data_dir: str, ds=None, staging_dir: str
     if ds is None:
         ds = monthly.latest_window(all_pages)
     folder = staging_dir or run_folder(spark, "ingest_window")
-    current = staged_so_far(spark, data_dir, folder)
+    table = staging_table(spark, data_dir, folder)
+    current = table.read()
     feed.quarantine(monthly.window_pages(all_pages, ds), keep_body=True).write.mode("append").parquet(f"{folder}/quarantine")
-    fresh = stg.with_new_ids(monthly.ingest_window(all_pages, current, ds), current)
-    load = f"{folder}/loads/ds={ds}/run={uuid.uuid4().hex}"
-    fresh.write.mode("overwrite").parquet(load)
-    return spark.read.parquet(load).select(*BUSINESS_COLUMNS)
+    return table.append(stg.with_new_ids(monthly.ingest_window(all_pages, current, ds), current)).select(*BUSINESS_COLUMNS)
 
 
 def restart_plan(spark: SparkSession, data_dir: str, size: int = 250) -> DataFrame:
@@ -244,11 +259,5 @@ def monthly_publish(spark: SparkSession, data_dir: str, ds=None, target: str | N
     if ds is None:
         ds = monthly.latest_window(all_pages)
     folder = target or run_folder(spark, "monthly_publish")
-    loads = f"{folder}/staging_loads"
-    current = staging(spark, data_dir).select(*STAGING_COLUMNS)
-    if has_parquet(spark, loads):
-        # Earlier loads and retries count as staged; this run date's own scheduled load is replaced.
-        own = (F.col("ds") == F.lit(str(ds)).cast("date")) & (F.col("run") == monthly.SCHEDULED_RUN)
-        earlier = spark.read.parquet(loads).where(~own)
-        current = current.unionByName(earlier.select(*STAGING_COLUMNS))
-    return monthly.publish_months(spark, all_pages, current, code_labels(spark, data_dir), ds, loads, f"{folder}/clean")
+    written = monthly.publish_months(all_pages, staging_table(spark, data_dir, folder), clean_table(spark, folder), code_labels(spark, data_dir), ds)
+    return stg.by_report_month(written, "date_reported")

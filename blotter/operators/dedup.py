@@ -38,10 +38,9 @@ def dedup_counts(staging: DataFrame) -> DataFrame:
 def earliest_copies(staging: DataFrame, order_col: str = "id") -> DataFrame:
     """One row per group of rows equal in the business columns: the smallest ``order_col``.
 
-    ``min_by`` keeps the work a partial aggregate, so a hot group of copies is
-    reduced on the map side.
+    The aggregate begins before the shuffle, so a hot group of copies is reduced
+    there. Plain columns keep it a hash aggregate; a struct would sort all rows.
     """
-    others = [c for c in staging.columns if c not in BUSINESS_COLUMNS]
-    packed = F.struct(*[F.col(c) for c in others])
-    kept = staging.groupBy(*BUSINESS_COLUMNS).agg(F.min_by(packed, F.col(order_col)).alias("_kept"))
-    return kept.select(*[F.col(f"_kept.{c}").alias(c) if c in others else F.col(c) for c in staging.columns])
+    others = [c for c in staging.columns if c not in (*BUSINESS_COLUMNS, order_col)]
+    kept = staging.groupBy(*BUSINESS_COLUMNS).agg(F.min(order_col).alias(order_col), *[F.min_by(c, order_col).alias(c) for c in others])
+    return kept.select(*staging.columns)

@@ -7,12 +7,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
-from blotter.functions import periods
+from blotter.plans import api_loads
 from blotter.plans.cleaning import clean_incidents
-from blotter.schema import BUSINESS_COLUMNS, STAGING_COLUMNS
-from blotter.sources import feed, sinks
-from blotter.sources.staging import as_date, new_records, with_new_ids
+from blotter.schema import BUSINESS_COLUMNS, BUSINESS_SCHEMA
+from blotter.sources import feed
+from blotter.sources.staging import REPORT_MONTH, as_date, new_records, with_new_ids
+from blotter.sources.versions import VersionedTable
 
 
 def window_pages(pages: DataFrame, ds) -> DataFrame:
@@ -108,10 +110,6 @@ def month_before(d: dt.date) -> dt.date:
     return dt.date(y, m, min(d.day, calendar.monthrange(y, m)[1]))
 
 
-#: Every load lies in its own folder below its run date: the scheduled one here, retries under their attempt number.
-SCHEDULED_RUN = 0
-
-
 def touched_months(ds) -> list:
     """First days of the report months a run window overlaps."""
     d = as_date(ds)
@@ -119,34 +117,53 @@ def touched_months(ds) -> list:
     return sorted({dt.date(start.year, start.month, 1), dt.date(d.year, d.month, 1)})
 
 
-def publish_months(
-    spark: SparkSession,
-    pages: DataFrame,
-    staging: DataFrame,
-    code_labels: DataFrame,
-    ds,
-    staging_append_dir: str,
-    clean_dir: str,
-    profile: str = "analysis",
-) -> DataFrame:
-    """Ingest the window, rebuild each touched report month in full, overwrite its partition.
+def rebuild_months(staging: VersionedTable, clean: VersionedTable, code_labels: DataFrame, months: list[dt.date], profile: str = "analysis") -> DataFrame:
+    """Clean all staged rows of whole report months and put them in the place of what ``clean`` holds of these.
 
-    Rebuilding whole months (not just the window) keeps the overwrite
-    idempotent: the boundary day shared by two windows never replaces a month
-    with a partial one. The clean table is partitioned by report month, never
-    by occurrence month, because late reports keep changing old occurrence
-    months.
+    Whole months keep the rebuild repeatable: the boundary day shared by two
+    windows never replaces a month with a part of it. The clean table is kept
+    by report month, never by occurrence month, because late reports keep
+    changing old occurrence months.
     """
-    fresh = with_new_ids(ingest_window(pages, staging, ds), staging)
-    load_dir = f"{staging_append_dir}/ds={ds}/run={SCHEDULED_RUN}"
-    fresh.write.mode("overwrite").parquet(load_dir)
-    full = staging.select(*STAGING_COLUMNS).unionByName(spark.read.parquet(load_dir).select(*STAGING_COLUMNS))
-    months = touched_months(ds)
-    after = months[-1].replace(year=months[-1].year + (months[-1].month == 12), month=months[-1].month % 12 + 1)
-    # A plain range on date_rptd, so the scan pushes it down (and prunes report-month partitions).
-    touched = full.where((F.col("date_rptd") >= F.lit(months[0])) & (F.col("date_rptd") < F.lit(after)))
-    months = [m.isoformat() for m in months]
-    clean = clean_incidents(touched, code_labels, profile).withColumn("report_month", periods.month_period("date_reported"))
-    sinks.overwrite_partitions(clean, clean_dir, ["report_month"])
-    written = spark.read.parquet(clean_dir)
-    return written.where(F.col("report_month").isin([F.lit(m).cast("date") for m in months]))
+    rows = staging.read()
+    if months:
+        after = (max(months) + dt.timedelta(days=31)).replace(day=1)
+        # A plain range of dates reaches the scan; the list of months skips folders.
+        rows = rows.where((F.col("date_rptd") >= F.lit(min(months))) & (F.col("date_rptd") < F.lit(after)))
+    rows = rows.where(F.col(REPORT_MONTH).isin([F.lit(m) for m in months]))
+    return clean.replace_months(clean_incidents(rows, code_labels, profile), months)
+
+
+def publish_months(pages: DataFrame, staging: VersionedTable, clean: VersionedTable, code_labels: DataFrame, ds, profile: str = "analysis") -> DataFrame:
+    """Stage the new records of the run window, then rebuild each report month that it touches."""
+    current = staging.read()
+    staging.append(with_new_ids(ingest_window(pages, current, ds), current))
+    return rebuild_months(staging, clean, code_labels, touched_months(ds), profile)
+
+
+def backfill(answers: DataFrame, staging: VersionedTable, clean: VersionedTable, code_labels: DataFrame, folder: str) -> list[tuple]:
+    """Load every run date in order; one row ``ds, state, added, months, staging_rows, month_rows`` for each.
+
+    Each load reads the staging table that the one before it left. A window
+    without all its pages changes neither table. The answers are parsed once,
+    into ``folder``, and read by run date.
+    """
+    spark = answers.sparkSession
+    dates = answers.select(F.try_to_date("window_end", "yyyy-MM-dd").alias("ds")).where("ds IS NOT NULL").distinct()
+    whole = api_loads.complete(answers).withColumn("whole", F.lit(True))
+    api_loads.window_records(answers, whole.select("ds")).write.partitionBy("ds").parquet(folder)
+    records = spark.read.schema(StructType([*BUSINESS_SCHEMA.fields, StructField("ds", DateType())])).parquet(folder)
+    total, done = staging.read().count(), []
+    for ds, complete in sorted((r.ds, bool(r.whole)) for r in dates.join(whole, "ds", "left").collect()):
+        months, added, touched = [], 0, 0
+        if complete:
+            current = staging.read()
+            written = staging.append(with_new_ids(new_records(records.where(F.col("ds") == F.lit(ds)), current), current))
+            found = written.groupBy(F.trunc("date_rptd", "month").alias("month")).agg(F.count(F.lit(1)).alias("n")).collect()
+            months, added = sorted(r.month for r in found if r.month), sum(r.n for r in found)
+        if months:
+            rebuild_months(staging, clean, code_labels, months)
+            touched = staging.read().where(F.col(REPORT_MONTH).isin([F.lit(m) for m in months])).count()
+        total += added
+        done.append((ds, "success" if complete else "failed", added, months, total, touched))
+    return done

@@ -56,7 +56,7 @@ def test_second_runs_add_nothing(spark, sf001, scratch):
     assert loading.restart_runs(spark, sf001, scratch).count() == 0
     assert loading.api_load(spark, sf001, scratch).count() > 0
     assert loading.api_load(spark, sf001, scratch).count() == 0
-    rows = loading.staged_so_far(spark, sf001, scratch)
+    rows = loading.staging_table(spark, sf001, scratch).read()
     assert rows.count() == rows.select("id").distinct().count()
 
 

@@ -150,8 +150,8 @@ def test_ingest_window_twice_appends_nothing(spark, sf001, scratch):
     assert first.count() > 0
     second = loading.ingest_window(spark, sf001, staging_dir=scratch)
     assert second.count() == 0
-    ids = spark.read.parquet(f"{scratch}/loads").select("id")
-    assert ids.distinct().count() == ids.count() == first.count()
+    ids = loading.staging_table(spark, sf001, scratch).read().select("id")
+    assert ids.distinct().count() == ids.count() == first.count() + read_staging(spark, sf001).count()
 
 
 def test_staging_create_keeps_rows(spark, sf001, scratch):
@@ -250,13 +250,12 @@ def test_monthly_publish_runs_compose(spark, sf001, scratch):
     again = loading.monthly_publish(spark, sf001, ds="2024-05-01", target=scratch).count()
     assert first == again > 0
     loading.monthly_publish(spark, sf001, ds="2024-06-01", target=scratch)
-    loads = spark.read.parquet(f"{scratch}/staging_loads").drop("ds")
-    business = loads.select(*BUSINESS_COLUMNS)
+    stored = read_staging(spark, sf001).select(*BUSINESS_COLUMNS)
+    staged = loading.staging_table(spark, sf001, scratch).read()
     # Windows share their boundary day; a record is staged once across runs.
-    assert business.count() == business.distinct().count()
-    ids = loads.select("id")
-    assert ids.distinct().count() == ids.count()
-    clean = spark.read.parquet(f"{scratch}/clean")
+    assert staged.count() - stored.count() == staged.select(*BUSINESS_COLUMNS).distinct().count() - stored.distinct().count() > 0
+    assert staged.select("id").distinct().count() == staged.count()
+    clean = loading.clean_table(spark, scratch).read()
     months = {r.report_month for r in clean.select("report_month").distinct().collect()}
     assert months == {dt.date(2024, 4, 1), dt.date(2024, 5, 1), dt.date(2024, 6, 1)}
 

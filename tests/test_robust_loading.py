@@ -28,19 +28,6 @@ def test_malformed_values_are_null(spark):
     assert csv_lines.infer_types(codes, ["code"]) == {"code": "string"}
 
 
-def test_loads_stay_whole_after_a_retry(spark, sf001, scratch):
-    loads = f"{scratch}/staging_loads"
-    loading.monthly_publish(spark, sf001, ds="2024-05-01", target=scratch)
-    first = spark.read.parquet(loads)
-    retried = first.limit(1).drop("ds", "run").withColumn("id", F.col("id") + 1_000_000).withColumn("dr_no", F.lit(None).cast(first.schema["dr_no"].dataType))
-    retried.write.parquet(f"{loads}/ds=2024-05-01/run=2")
-    for ds in ("2024-06-01", "2024-05-01"):
-        loading.monthly_publish(spark, sf001, ds=ds, target=scratch)
-    found = spark.read.parquet(loads)
-    assert found.count() == found.select("id").distinct().count() == found.select(*BUSINESS_COLUMNS).distinct().count()
-    assert found.where("run = 2").count() == 1
-
-
 def test_unreadable_tables_are_errors(spark, scratch):
     assert not has_parquet(spark, f"{scratch}/absent")
     spark.range(1).write.parquet(f"{scratch}/t/a=1")

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from blotter.functions.ids import key_tag
 from blotter.jobs import code_labels, staging
 from blotter.operators.sampling import sample_rows
-from blotter.plans import api_loads, monthly, quality
+from blotter.plans import api_loads, monthly, quality, revisions
 from blotter.schema import BUSINESS_COLUMNS, CLEAN_COLUMNS, STAGING_COLUMNS, STAGING_SCHEMA
 from blotter.session import run_folder
 from blotter.sources import api, csv_lines, feed, sinks
@@ -184,6 +184,24 @@ def run_backfill(spark: SparkSession, data_dir: str, target: str | None = None)
     return spark.createDataFrame(done, "ds date, state string, added bigint, months array<date>, staging_rows bigint, month_rows bigint")
 
 
+def report_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write every version of each report below ``target`` and read them back."""
+    folder = target or run_folder(spark, "report_history")
+    revisions.report_history(staging(spark, data_dir), pages(spark, data_dir)).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def counts_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load what the API answered, then bring the stored incident counts up to date and list those that changed.
+
+    Staging and counts stay below ``target``; a second refresh there finds nothing new.
+    """
+    folder = target or run_folder(spark, "counts_refresh")
+    schema = StructType.fromDDL("area string, crm_cd int, month_period date, reported date, n long")
+    added = api_load(spark, data_dir, folder)
+    return revisions.refresh_counts(VersionedTable(spark, f"{folder}/counts", schema, "reported"), staging_table(spark, data_dir, folder), added)
+
+
 def fetch_window(spark: SparkSession, data_dir: str, url: str, ds, staging_dir: str, page_size: int = 50_000) -> DataFrame:
     """Fetch one run window from the API at ``url`` and stage its new records below ``staging_dir``.
 

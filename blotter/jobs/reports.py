@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from blotter.jobs import code_labels, incident_rows, staging
 from blotter.operators import approx, profiling
 from blotter.operators.dedup import dedup_counts as _dedup_counts
-from blotter.plans import cleaning, delays, patterns, quality, reports
+from blotter.operators.sampling import sample_per_group
+from blotter.plans import cleaning, delays, patterns, quality, reports, revisions
 from blotter.schema import BUSINESS_COLUMNS
 from blotter.sources.tables import read_table
 
@@ -198,3 +199,20 @@ def mocode_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.weekly_rhythm(incident_rows(spark, data_dir))
+
+
+def near_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.near_repeats(incident_rows(spark, data_dir))
+
+
+def location_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.fill_locations(staging(spark, data_dir), incident_rows(spark, data_dir))
+
+
+def late_report_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revisions.late_report_nowcast(incident_rows(spark, data_dir))
+
+
+def audit_sample(spark: SparkSession, data_dir: str, k: int = 100, seed: int = 123) -> DataFrame:
+    """``k`` incidents of every area for checking by hand, with their weights."""
+    return sample_per_group(incident_rows(spark, data_dir), "area", k, seed)

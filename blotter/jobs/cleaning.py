@@ -11,6 +11,7 @@ from blotter.operators.lookup import decode_with
 from blotter.plans import cleaning
 from blotter.session import run_folder
 from blotter.sources import files, sinks
+from blotter.sources.versions import replace_table
 
 
 def parse_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,5 +134,4 @@ def warehouse_publish(spark: SparkSession, data_dir: str, target: str | None = N
     """Replace the published clean table, whose column names suit a warehouse."""
     folder = target or run_folder(spark, "warehouse_publish")
     clean = clean_incidents(spark, data_dir)
-    sinks.replace_table(names.rename_all(clean, lambda c: names.warehouse_name(names.display_name(c))), f"{folder}/incidents")
-    return spark.read.parquet(f"{folder}/incidents")
+    return replace_table(names.rename_all(clean, lambda c: names.warehouse_name(names.display_name(c))), f"{folder}/incidents")

@@ -14,10 +14,10 @@ from blotter.operators.sampling import sample_rows
 from blotter.plans import api_loads, monthly, quality, revisions
 from blotter.schema import BUSINESS_COLUMNS, CLEAN_COLUMNS, STAGING_COLUMNS, STAGING_SCHEMA
 from blotter.session import run_folder
-from blotter.sources import api, csv_lines, feed, sinks
+from blotter.sources import api, csv_lines, feed
 from blotter.sources import staging as stg
 from blotter.sources.tables import has_parquet, read_table
-from blotter.sources.versions import VersionedTable
+from blotter.sources.versions import VersionedTable, replace_table
 from blotter.streaming.current_reports import current_reports as _current_reports
 
 
@@ -85,8 +85,7 @@ def csv_load_replace(spark: SparkSession, data_dir: str, target: str | None = No
     """Typed extract rows replace the warehouse table in full; the table is read back."""
     folder = target or run_folder(spark, "csv_load_replace")
     typed = csv_lines.typed_rows(csv_lines.string_rows(lines(spark, data_dir)))
-    sinks.replace_table(typed, f"{folder}/crime_extract")
-    return spark.read.parquet(f"{folder}/crime_extract")
+    return replace_table(typed, f"{folder}/crime_extract")
 
 
 def sample_and_tag(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 123) -> DataFrame:

@@ -10,8 +10,8 @@ from blotter.operators import forecast as fc
 from blotter.operators import timeseries as ts
 from blotter.plans import forecasting
 from blotter.session import run_folder
-from blotter.sources import sinks
 from blotter.sources.tables import read_table
+from blotter.sources.versions import replace_table
 
 
 def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +69,8 @@ def forecast_publish(spark: SparkSession, data_dir: str, target: str | None = No
     """
     folder = target or run_folder(spark, "forecast_publish")
     table = forecasting.rate_forecast(incident_rows(spark, data_dir))
-    sinks.replace_table(table, f"{folder}/crime_forecast")
-    published = spark.read.parquet(f"{folder}/crime_forecast")
-    sinks.replace_table(forecasting.rate_accuracy(published), f"{folder}/crime_forecast_accuracy")
+    published = replace_table(table, f"{folder}/crime_forecast")
+    replace_table(forecasting.rate_accuracy(published), f"{folder}/crime_forecast_accuracy")
     return published.select("month_year", "sl_no", "crime_rate", "predictions")
 
 
@@ -79,17 +78,15 @@ def area_rate_publish(spark: SparkSession, data_dir: str, target: str | None = N
     """Replace the published area rates and their accuracy report; return the rates."""
     folder = target or run_folder(spark, "area_rate_publish")
     rates = forecasting.area_rates(incident_rows(spark, data_dir), read_table(spark, data_dir, "area_population"))
-    sinks.replace_table(rates, f"{folder}/area_rates")
-    published = spark.read.parquet(f"{folder}/area_rates")
-    sinks.replace_table(fc.accuracy(published, ["area"], "crime_rate"), f"{folder}/area_rates_accuracy")
+    published = replace_table(rates, f"{folder}/area_rates")
+    replace_table(fc.accuracy(published, ["area"], "crime_rate"), f"{folder}/area_rates_accuracy")
     return published.drop("status")
 
 
 def forecast_holdout(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Forecast months that the model has not seen; errors per area and method go to ``target``."""
     folder = target or run_folder(spark, "forecast_holdout")
-    sinks.replace_table(forecasting.holdout(incident_rows(spark, data_dir)), f"{folder}/holdout")
-    tested = spark.read.parquet(f"{folder}/holdout")
+    tested = replace_table(forecasting.holdout(incident_rows(spark, data_dir)), f"{folder}/holdout")
     errors = [fc.accuracy(tested, ["area"], "actual", c).withColumn("method", F.lit(c)) for c in ("predictions", "naive")]
-    sinks.replace_table(errors[0].unionByName(errors[1]), f"{folder}/holdout_accuracy")
+    replace_table(errors[0].unionByName(errors[1]), f"{folder}/holdout_accuracy")
     return tested

@@ -1,12 +1,12 @@
-"""Sinks: single CSV files, warehouse tables and partition overwrites."""
+"""CSV exports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 
-# Keep text exactly: quotes are doubled, and no trimming of leading or trailing spaces on write or read.
-CSV_TEXT_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+#: Text stays exact: quotes are doubled, spaces at both ends are kept, and null has a mark of its own beside empty text.
+CSV_TEXT_OPTIONS = {"escape": '"', "nullValue": r"\N", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_csv_file(df: DataFrame, folder: str) -> str:
@@ -22,28 +22,3 @@ def write_csv_file(df: DataFrame, folder: str) -> str:
         .csv(folder)
     )
     return folder
-
-
-def replace_table(df: DataFrame, location: str, fmt: str = "parquet", **options: str) -> None:
-    """Replace a warehouse table in full (``mode('overwrite')``).
-
-    ``fmt`` and ``options`` select the connector (``parquet``, ``jdbc``, ...).
-    """
-    writer = df.write.mode("overwrite").format(fmt)
-    if options:
-        writer = writer.options(**options)
-    writer.save(location) if fmt != "jdbc" else writer.save()
-
-
-def overwrite_partitions(df: DataFrame, location: str, partition_cols: list[str]) -> None:
-    """Overwrite only the partitions present in ``df`` (dynamic partition overwrite)."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(location)
-    )
-
-
-def read_back(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(location)

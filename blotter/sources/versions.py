@@ -26,12 +26,13 @@ class VersionedTable:
     """A table below the folder ``root``, with the columns of ``schema``; one job writes it at a time.
 
     Files are kept apart by the month of ``date_column``, so that filters on
-    ``report_month`` skip files and ``replace_months`` rewrites single months.
+    ``report_month`` skip files and ``replace_months`` rewrites single months;
+    without a date column there is neither.
     ``initial`` are rows kept elsewhere that belong to the table until it is
     replaced, so that a large existing table needs no copy.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, date_column: str = "date_rptd", initial: DataFrame | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, date_column: str | None = "date_rptd", initial: DataFrame | None = None) -> None:
         self.spark, self.root, self.schema, self.date_column, self.initial = spark, root, schema, date_column, initial
 
     def version(self) -> tuple[int, bool, list[str]]:
@@ -46,22 +47,27 @@ class VersionedTable:
         return (last.version, last.with_initial, last.folders) if last else (0, self.initial is not None, [])
 
     def _files(self, folders: list[str]) -> DataFrame:
-        schema = T.StructType([*self.schema.fields, T.StructField("load", T.StringType()), T.StructField(REPORT_MONTH, T.DateType())])
+        month = [T.StructField(REPORT_MONTH, T.DateType())] if self.date_column else []
+        schema = T.StructType([*self.schema.fields, T.StructField("load", T.StringType()), *month])
         return self.spark.read.schema(schema).option("basePath", f"{self.root}/files").parquet(*[f"{self.root}/files/{x}" for x in folders])
 
     def read(self) -> DataFrame:
-        """All rows of the latest version, with their ``report_month``."""
+        """All rows of the latest version, with their ``report_month`` if they are kept by month."""
         _, with_initial, folders = self.version()
-        columns = [*self.schema.names, REPORT_MONTH]
+        columns = [*self.schema.names, *([REPORT_MONTH] if self.date_column else [])]
         found = [self._files(folders).select(columns)] if folders else []
         if with_initial or not folders:
             rows = conform(self.initial, self.schema) if with_initial else self.spark.createDataFrame([], self.schema)
-            found.append(by_report_month(rows, self.date_column))
+            found.append(by_report_month(rows, self.date_column) if self.date_column else rows)
         return found[0] if len(found) == 1 else found[0].unionByName(found[1])
 
     def _write(self, rows: DataFrame) -> str:
         load = f"load=n{uuid.uuid4().hex}"  # a letter first, so that it is never read as a number
-        dated = by_report_month(conform(rows, self.schema), self.date_column)
+        rows = conform(rows, self.schema)
+        if not self.date_column:
+            rows.write.parquet(f"{self.root}/files/{load}")
+            return load
+        dated = by_report_month(rows, self.date_column)
         # Rows of a month meet in few files, while a large month is split over several tasks.
         dated.hint("rebalance", F.col(REPORT_MONTH)).write.partitionBy(REPORT_MONTH).parquet(f"{self.root}/files/{load}")
         return load
@@ -100,3 +106,8 @@ class VersionedTable:
         kept = [x for x in folders if x.split("/")[1] not in gone]
         self._commit(number + 1, False, [*kept, *(f"{load}/{REPORT_MONTH}={m}" for m in written)])
         return self._files([load]).select(self.schema.names)
+
+
+def replace_table(rows: DataFrame, location: str) -> DataFrame:
+    """Make ``rows`` all that the published table at ``location`` holds; until that is done, readers get the old rows."""
+    return VersionedTable(rows.sparkSession, location, rows.schema, None).replace(rows)

@@ -67,6 +67,12 @@ def test_csv_files_round_trip(spark, sf001, scratch):
     assert {t for _, t in strings.dtypes} == {"string"}
 
 
+def test_csv_keeps_empty_text_and_null_apart(spark, scratch):
+    rows = [(1, "", None), (2, None, ""), (3, ' a "b", c ', "x\ny")]
+    sinks.write_csv_file(spark.createDataFrame(rows, "k int, a string, b string"), f"{scratch}/csv")
+    assert sorted(map(tuple, files.read_csv(spark, f"{scratch}/csv", schema="k int, a string, b string").collect())) == rows
+
+
 def test_matrix_unpivot_round_trip(spark, sf001):
     from blotter.operators.dedup import incidents
 

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from blotter.jobs import loading
 from blotter.schema import BUSINESS_COLUMNS
-from blotter.sources.versions import VersionedTable
+from blotter.sources.versions import VersionedTable, replace_table
 
 SCHEMA = T.StructType([T.StructField("k", T.LongType()), T.StructField("date_rptd", T.DateType())])
 JAN, FEB = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
@@ -45,6 +45,14 @@ def test_failed_write_changes_nothing(spark, scratch):
     assert values(table.read()) == [1]
 
 
+def test_published_table_survives_a_failed_replacement(spark, scratch):
+    assert values(replace_table(rows(spark, (1, JAN)), scratch)) == [1]
+    with pytest.raises(Exception, match="made to fail"):
+        replace_table(rows(spark, (2, JAN)).withColumn("k", F.raise_error(F.lit("made to fail")).cast("long")), scratch)
+    assert values(VersionedTable(spark, scratch, SCHEMA, None).read()) == [1]
+    assert values(replace_table(rows(spark, (3, FEB)), scratch)) == [3]
+
+
 def test_months_are_replaced_alone(spark, scratch):
     table = VersionedTable(spark, scratch, SCHEMA)
     table.replace_months(rows(spark, (1, JAN), (2, FEB)), [JAN, FEB])

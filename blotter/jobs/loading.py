@@ -212,6 +212,17 @@ def fetch_window(spark: SparkSession, data_dir: str, url: str, ds, staging_dir:
     return table.append(stg.with_new_ids(stg.new_records(records, current), current)).select(*BUSINESS_COLUMNS)
 
 
+def fetch_log(spark: SparkSession, url: str, windows: list[tuple[str, str]], target: str, page_size: int = 250, pause: float = 1.0) -> DataFrame:
+    """Fetch run windows (first and last report date) from the API at ``url`` and log how each request went.
+
+    All answers, with their records or errors, are kept below ``target``.
+    """
+    for start, end in windows:
+        answers = api.read_answers(spark, url, start, end, page_size, pause=pause).withColumn("ds", F.lit(end).cast("date"))
+        answers.write.mode("append").parquet(f"{target}/answers")
+    return api_loads.fetch_log(spark.read.parquet(f"{target}/answers"))
+
+
 def restart_runs(spark: SparkSession, data_dir: str, staging_dir: str | None = None) -> DataFrame:
     """Restart failed run dates: take only their missing pages, stage new records, log the attempts.
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.jobs import incident_rows
 from blotter.operators import forecast as fc
+from blotter.operators import model_choice
 from blotter.operators import timeseries as ts
 from blotter.plans import forecasting
 from blotter.session import run_folder
@@ -90,3 +91,18 @@ def forecast_holdout(spark: SparkSession, data_dir: str, target: str | None = No
     errors = [fc.accuracy(tested, ["area"], "actual", c).withColumn("method", F.lit(c)) for c in ("predictions", "naive")]
     replace_table(errors[0].unionByName(errors[1]), f"{folder}/holdout_accuracy")
     return tested
+
+
+def area_model_choice(spark: SparkSession, data_dir: str, target: str | None = None, months: int = 36) -> DataFrame:
+    """The forecast model that best predicts unseen months of each area with at least ``months`` of them.
+
+    The errors of all models and each area's next seven months by its own model go to ``target``.
+    """
+    folder = target or run_folder(spark, "area_model_choice")
+    counts = ts.drop_last_period(ts.monthly_series(incident_rows(spark, data_dir), ["area"], "date_occ"), ["area"])
+    counts = counts.withColumn("known", F.count(F.lit(1)).over(Window.partitionBy("area"))).where(F.col("known") >= months).drop("known")
+    counts = replace_table(counts, f"{folder}/series")
+    errors = replace_table(model_choice.model_errors(counts, ["area"]), f"{folder}/errors")
+    chosen = model_choice.best_models(errors, ["area"])
+    replace_table(model_choice.forecast_with(counts, chosen, ["area"]), f"{folder}/forecasts")
+    return chosen

@@ -14,7 +14,7 @@ from blotter.session import run_folder
 from blotter.sources.tables import table_path
 from blotter.streaming import current_reports as current
 from blotter.streaming import daily_counts as daily
-from blotter.streaming import feed_ingest
+from blotter.streaming import feed_ingest, report_spikes
 
 
 def stream_path(data_dir: str, name: str) -> str:
@@ -45,3 +45,10 @@ def stream_current_reports(spark: SparkSession, data_dir: str, state_dir: str |
     q = current.start(spark, stream_path(data_dir, "feed_pages"), staging(spark, data_dir), state)
     q.awaitTermination()
     return current.read(spark, state)
+
+
+def stream_report_spikes(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Follow ``crime_staging`` as a stream; return an alert for each area and day with unusually many reports."""
+    state = state_dir or run_folder(spark, "stream_report_spikes")
+    report_spikes.start(spark, stream_path(data_dir, "crime_staging"), state).awaitTermination()
+    return report_spikes.alerts(spark, state)

@@ -15,7 +15,6 @@ from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
-import regex
 
 ID = np.dtype("<u4")
 #: Words kept per worker (about 200 bytes each); beyond it only words still in use stay.
@@ -26,8 +25,9 @@ LONG_WORD = 64
 SLICE_CHARS = 4_000_000
 #: A space between other white space may belong to the run or to the next word.
 UNCLEAR_SPACE = re.compile(r"\s (?=\s|\Z)")
-#: Words that normalisation leaves alone but for their case.
-PLAIN_WORD = re.compile("[\t\n\r!-~\u00a1-\u00ff]*")
+#: Texts that normalisation leaves alone but for their case and white space, and their letters and digits.
+PLAIN_TEXT = re.compile("[\t\n\r -~\u00a1-\u00ff]*")
+PLAIN_CLASSES = {r"\p{L}": "A-Za-z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff", r"\p{N}": "0-9\u00b2\u00b3\u00b9\u00bc-\u00be"}
 #: How byte-level tokenizers cut texts into words that are encoded on their own.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes that byte-level vocabularies write as themselves; the others follow as characters from 256 on.
@@ -68,16 +68,18 @@ def splits_at_spaces(config: dict) -> bool:
     return bool(drops_spaces and "\\s\\p{L}" in first["pattern"].get("Regex", "") and set(steps) <= {"NFC", "Replace", "Lowercase"})
 
 
-def word_splitter(config: dict) -> regex.Pattern | None:
-    """The pattern that cuts a word into parts encoded on their own, for tokenizers that drop white space.
+def part_pattern(config: dict) -> re.Pattern | None:
+    """The pattern that cuts plain texts into parts encoded on their own, for tokenizers that drop white space.
 
     A pattern that looks around itself would cut a part differently when it stands alone; then there is none.
     """
     normalizers = (config.get("normalizer") or {}).get("normalizers", [])
     first = ((config.get("pre_tokenizer") or {}).get("pretokenizers") or [{}])[0]
     pattern = first.get("pattern", {}).get("Regex", "(?")
+    for name, plain in PLAIN_CLASSES.items():
+        pattern = pattern.replace(name, plain)
     spaces = all(n["pattern"] == {"Regex": "\\s+"} for n in normalizers if n["type"] == "Replace")
-    return regex.compile(pattern) if spaces and "(?" not in pattern else None
+    return re.compile(pattern) if spaces and "(?" not in pattern and "\\p" not in pattern else None
 
 
 def merger(config: dict, tokens: Sequence[bytes | None], split: str):
@@ -109,10 +111,9 @@ class Encoder:
         with open(path, encoding="utf-8") as f:
             config = json.load(f)
         self.by_word = splits_at_spaces(config)
-        self.words: dict[str, bytes] = {}  # by word, encoded with a space before it
+        self.words: dict[str, bytes] = {}  # words, encoded with a space before them, or parts of words
         self.earlier: dict[str, bytes] = {}  # words from before the table was last emptied
-        self.parts: dict[str, bytes] = {}  # of words, where the tokenizer cuts them further
-        self.splitter = word_splitter(config) if self.by_word else None
+        self.parts = part_pattern(config) if self.by_word else None
         self.lowers = "Lowercase" in str(config.get("normalizer"))
         added = [re.escape(t["content"]) for t in config.get("added_tokens", [])]
         self.added = re.compile("|".join(added) or r"(?!)", re.IGNORECASE)
@@ -123,7 +124,7 @@ class Encoder:
         if self.by_word and self.keeps_spaces:
             self.marked[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
             self.merges = merger(config, byte_level(config["model"]["vocab"]), SPLIT)
-        elif self.splitter and config["model"].get("end_of_word_suffix") == "</w>":
+        elif self.parts and config["model"].get("end_of_word_suffix") == "</w>":
             # Letters alone need no bytes above 127; a capital stands for the last letter of a part.
             tokens: list[bytes | None] = [None] * len(self.marked)
             for token, i in config["model"]["vocab"].items():
@@ -138,11 +139,12 @@ class Encoder:
 
     def separate(self, words: list[str]) -> Iterator[bytes]:
         """Ids of each word with a space before it; many words share one call if each has one token with a space."""
-        if self.splitter:
-            yield from self.by_part(words)
-            return
         if not self.keeps_spaces:
-            yield from self.whole([" " + w for w in words])
+            letters = [w for w in words if self.merges and w.isascii() and w.isalpha() and w.islower()]
+            found = dict(zip(letters, self.letters(letters), strict=True))
+            others = [w for w in words if w not in found]
+            found.update(zip(others, self.whole([" " + w for w in others]), strict=True))
+            yield from map(found.__getitem__, words)
             return
         for k in range(0, len(words), JOINED_WORDS):
             part = words[k : k + JOINED_WORDS]
@@ -161,19 +163,6 @@ class Encoder:
         ids = ids.tobytes()
         return (ids[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)) if parts else iter(())
 
-    def by_part(self, words: list[str]) -> Iterator[bytes]:
-        """Ids of each word from those of its parts; words that normalisation may change go to the library whole."""
-        find, lower = self.splitter.findall, str.lower if self.lowers else str
-        split = [find(lower(w)) if PLAIN_WORD.fullmatch(w) and not self.added.search(w) else None for w in words]
-        new = {part for parts in split if parts for part in parts if part not in self.parts}
-        letters = [part for part in new if self.merges and self.lowers and LETTERS.fullmatch(part)]
-        self.parts.update(zip(letters, self.letters(letters), strict=True))
-        others = list(new.difference(letters))
-        self.parts.update(zip(others, self.whole(others), strict=True))
-        others = iter(self.whole([" " + w for w, parts in zip(words, split, strict=True) if parts is None]))
-        table = self.parts.__getitem__
-        return (next(others) if parts is None else b"".join(map(table, parts)) for parts in split)
-
     def encode(self, texts: Sequence[str | None]) -> Iterator[bytes]:
         """Ids of each text, in order; a null text has none."""
         part: list[str] = []
@@ -192,14 +181,19 @@ class Encoder:
         split: list[list[str] | None] = []
         seen: set[str] = set()
         for text in texts:
-            if not self.splitter and UNCLEAR_SPACE.search(text):
+            if self.parts and PLAIN_TEXT.fullmatch(text) and not self.added.search(text):
+                parts = self.parts.findall(text.lower() if self.lowers else text)
+                seen.update(parts)
+                split.append(["", *parts])
+                continue
+            if not self.parts and UNCLEAR_SPACE.search(text):
                 split.append(None)
                 continue
             first, *rest = text.split(" ")
             seen.update(rest)
             split.append([first, *rest])
         if len(self.words) > WORDS_KEPT:
-            self.words, self.earlier, self.parts = {}, self.words, {}
+            self.words, self.earlier = {}, self.words
         new = [w for w in seen if w not in self.words]
         self.words.update((w, self.earlier[w]) for w in new if w in self.earlier)
         unknown = [w for w in new if w not in self.earlier]

@@ -7,7 +7,7 @@ new version of that table; records are never hashed anew.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.session import run_folder
@@ -22,15 +22,16 @@ def slot_sizes(records: DataFrame, slots: int = SLOTS) -> DataFrame:
     return records.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"))
 
 
-def balance(sizes: DataFrame, shards: int, version: int = 1) -> DataFrame:
+def balance(sizes: DataFrame, shards: int, version: int = 1, loads: Column | None = None) -> DataFrame:
     """Map slots to shards so that bytes are near equal: ``version, virtual_slot, shard``.
 
     The slots, largest first, each go to the shard with the fewest bytes so far.
     ``sizes`` has at most one row per slot, so one expression can walk over it.
+    ``loads`` are the bytes that the shards already hold, by default none.
     """
     ordered = F.sort_array(F.collect_list(F.struct("bytes", "virtual_slot")), asc=False)
     start = F.struct(
-        F.array_repeat(F.lit(0).cast("long"), shards).alias("loads"),
+        (F.array_repeat(F.lit(0).cast("long"), shards) if loads is None else loads).alias("loads"),
         F.array().cast("array<struct<virtual_slot:int,shard:int>>").alias("map"),
     )
 
@@ -45,6 +46,26 @@ def balance(sizes: DataFrame, shards: int, version: int = 1) -> DataFrame:
     return walked.select(F.explode("map").alias("m")).select(F.lit(version).alias("version"), "m.virtual_slot", "m.shard")
 
 
+def rebalance(slot_map: DataFrame, sizes: DataFrame, shards: int, slack: float = 0.05) -> DataFrame:
+    """The next version of a slot map for new ``sizes``, or for more or fewer shards.
+
+    A shard keeps its slots, largest first, until they exceed the mean by
+    ``slack``. Only the rest moves, to the shards with the fewest bytes, along
+    with slots that the latest version of ``slot_map`` lacks.
+    """
+    newest = slot_map.groupBy("virtual_slot").agg(F.max(F.struct("version", "shard")).alias("last"))
+    both = newest.join(sizes, "virtual_slot", "full").select("virtual_slot", F.col("last.shard").alias("shard"), F.coalesce("bytes", F.lit(0)).alias("bytes"))
+    most = F.lit(sizes.agg(F.coalesce(F.sum("bytes"), F.lit(0)) / shards * (1 + slack)).scalar())
+    held = F.sum("bytes").over(Window.partitionBy("shard").orderBy(F.desc("bytes"), "virtual_slot"))
+    marked = both.withColumn("stays", F.coalesce((F.col("shard") < shards) & (held <= most), F.lit(False)))
+    stays, moves = marked.where("stays"), marked.where("NOT stays")
+    held_now = {r.shard: r.load for r in stays.groupBy("shard").agg(F.sum("bytes").alias("load")).collect()}  # a row per shard
+    loads = F.array(*[F.lit(held_now.get(k, 0)).cast("long") for k in range(shards)])
+    version = slot_map.agg(F.coalesce(F.max("version"), F.lit(0)) + 1).scalar()
+    moved = balance(moves.select("virtual_slot", "bytes"), shards, 0, loads).drop("version")
+    return stays.select("virtual_slot", "shard").unionByName(moved).select(version.alias("version"), "virtual_slot", "shard")
+
+
 def shard_documents(documents: DataFrame, shards: int = 24, slots: int = SLOTS) -> DataFrame:
     """Deal all documents to ``shards`` shards with near equal bytes.
 

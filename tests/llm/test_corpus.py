@@ -95,3 +95,21 @@ def test_pipeline_stages(spark, sf001):
         documents = documents.where(documents.doc_id.isin(ids))
     packed = pipeline.STAGES[-1][1](spark, documents, folder)
     assert packed.select("doc_id").distinct().count() == len(ids)
+
+
+def test_rebalancing_moves_few_slots(spark):
+    sizes = spark.createDataFrame([(k, 100 + k % 7) for k in range(200)], "virtual_slot int, bytes long")
+    first = sharding.balance(sizes, 5)
+    old = {r.virtual_slot: r.shard for r in first.collect()}
+    # Twenty slots of one shard grow tenfold, and one slot is new.
+    grown = {k: (100 + k % 7) * (10 if k in [x for x in range(200) if old[x] == 2][:20] else 1) for k in range(200)} | {500: 90}
+    new_sizes = spark.createDataFrame(list(grown.items()), "virtual_slot int, bytes long")
+    second = sharding.rebalance(first, new_sizes, 5)
+    new = {r.virtual_slot: r.shard for r in second.collect()}
+    assert {r.version for r in second.collect()} == {2} and new.keys() == grown.keys()
+    assert all(new[k] == old[k] for k in old if old[k] != 2)
+    loads = [sum(n for k, n in grown.items() if new[k] == s) for s in range(5)]
+    assert max(loads) < 1.15 * sum(loads) / 5
+    more = {r.virtual_slot: r.shard for r in sharding.rebalance(first.unionByName(second), new_sizes, 6).collect()}
+    assert set(more.values()) == set(range(6))
+    assert sum(more[k] != new[k] for k in new) < len(new) / 3

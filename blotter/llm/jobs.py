@@ -10,6 +10,9 @@ from blotter.llm.tokens import tokenizer_path
 from blotter.session import run_folder
 from blotter.sources.tables import read_table
 
+#: Shorter lines (brackets, single words) repeat without being copies.
+SHORTEST_LINE = 20
+
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text packed into sequences of 2048 byte-level tokens."""
@@ -59,9 +62,8 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that an earlier one holds, and how many went."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    repeated = lines.repeated_lines(documents)
-    count = F.coalesce(F.size("repeated"), F.lit(0))
-    return lines.drop_lines(documents, repeated).join(repeated, "doc_id", "left").select("doc_id", "text", count.alias("n_removed"))
+    repeated = lines.repeated_lines(documents, least_bytes=SHORTEST_LINE)
+    return lines.drop_lines(documents, repeated, count="n_removed")
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:

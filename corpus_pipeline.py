@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import decontamination, language, lines, minhash, packing
+from blotter.llm.jobs import SHORTEST_LINE
 from blotter.llm.tokens import tokenizer_path
 from blotter.session import run_folder
 from blotter.sources.tables import read_table
@@ -18,7 +19,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that an earlier document holds, and documents that have no other lines."""
-    found = lines.drop_lines(docs, lines.repeated_lines(docs)).where(F.trim("text") != "")
+    found = lines.drop_lines(docs, lines.repeated_lines(docs, least_bytes=SHORTEST_LINE)).where(F.trim("text") != "")
     return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

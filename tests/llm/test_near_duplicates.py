@@ -100,11 +100,29 @@ def test_repeated_lines(spark):
     line = "This line of a licence stands in many documents, with twelve more words behind"
     texts = [None, "", f"first\n{line}\nshort", f"{line.upper()}\nshort\nand a line that nobody else has", line + ".", "short\n\nshort", f"{line}\n{line}"]
     given = documents(spark, texts)
-    rows = lines.drop_lines(given, lines.repeated_lines(given)).orderBy("doc_id").collect()
+    rows = lines.drop_lines(given, lines.repeated_lines(given, least_bytes=20)).orderBy("doc_id").collect()
     assert rows[0].asDict().keys() == {"doc_id", "text", "n"}
     assert [r.text for r in rows] == [None, "", texts[2], "short\nand a line that nobody else has", "", "short\n\nshort", ""]
 
 
+def test_lines_of_texts_with_one_id(spark):
+    texts = ["one line of the first text\nanother line of it", "a line that stands once\none line of the first text", "x1", "x1\nx2"]
+    given = spark.createDataFrame([(k, x) for k, x in zip([7, 7, None, None], texts)], "doc_id long, text string")
+    found = lines.drop_lines(given, lines.repeated_lines(given), count="gone").collect()
+    assert sum(r.gone for r in found) == 2
+    kept = sorted(line for r in found for line in r.text.split("\n") if line)
+    assert kept == sorted({line for x in texts for line in x.split("\n")})
+
+
+def test_lines_that_differ_in_one_id(spark):
+    """Made-up log lines: none is a copy, though all share most words. One pair of other lines is."""
+    pick = random.Random(8)
+    name = lambda: "".join(pick.choices("0123456789abcdef", k=24))
+    texts = [f"request {name()} was served by the second node" for _ in range(3000)]
+    texts += ["an entirely different line about ships in the harbour", "an entirely different line about ship in the harbour"]
+    assert [r.doc_id for r in lines.repeated_lines(documents(spark, texts)).collect()] == [3001]
+
+
 def test_edited_lines(spark):
     """One changed word in lines of 5 to 80 words, and two or more in some, at any place."""
     pick = random.Random(6)

@@ -28,6 +28,17 @@ def test_weekly_rhythm(spark):
     assert {k: n for k, n in found.items() if n} == {(1, 0): 2, (7, 23): 1}
 
 
+def test_near_repeats(spark, capsys):
+    """Days to meet are never broadcast, however few bytes Spark expects of them."""
+    days = [dt.date(2024, 1, 1), dt.date(2024, 1, 5), dt.date(2024, 1, 15), dt.date(2024, 3, 1)]
+    rows = [(1, d, 34.02 + 0.001 * k, -118.24) for k, d in enumerate(days)]
+    found = patterns.near_repeats(spark.createDataFrame(rows, "crm_cd int, date_occ date, lat double, lon double"))
+    assert {r.week: (r.at_risk, r.followed) for r in found.collect()} == {w: (3 if w < 7 else 2, int(w < 3)) for w in range(1, 9)}
+    capsys.readouterr()
+    found.explain()
+    assert not [x for x in capsys.readouterr().out.splitlines() if "BroadcastHashJoin" in x and "stretch" in x]
+
+
 @pytest.fixture(scope="module")
 def monthly_rows(spark):
     """Five years of made-up incidents in area 01, and three months in area 02."""

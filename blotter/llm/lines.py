@@ -10,9 +10,12 @@ large part of the pairs, so these also get blocks of what is left without any on
 or two words. Lines that agree in a block are candidates. Their edit similarity
 decides, and of each connected group of lines the earliest occurrence stays.
 
-Blocks travel packed, many to a row. Lines of one block are not all compared with
-each other: each is compared with the first of them, and then, if it is not yet in
-one group with it, with its neighbour in an order that differs from block to block.
+Blocks travel packed, many to a row. Lines of one block are first compared with the
+first of them, and then, if they are not yet in one group with it, with their neighbour
+in an order that differs from block to block. That joins most copies at little cost.
+Where a block still holds several groups, all its lines of different groups are
+compared: marks of their letter pairs, which few edits cannot change much, rule out
+most pairs without a look at the texts.
 """
 
 from __future__ import annotations
@@ -38,6 +41,10 @@ BLOCK_BYTES = 5
 SHORT = 12
 #: Blocks that one row packs at most, and blocks per meeting place, which bound the memory of a task.
 PACKED, PLACE_BLOCKS = 2_000_000, 4_000_000
+#: Numbers of 64 marks that stand for the letter pairs of a line.
+MARKS = 8
+#: Lines of one block that a task compares with all others of the block, about.
+SHARE = 1000
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]")
 
 
@@ -149,8 +156,11 @@ def _send(places: int):
     return run
 
 
-def _candidates(block: np.ndarray, line: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of lines that agree in a block, whether with its first line, and where first lines stand."""
+def _candidates(block: np.ndarray, line: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of lines that agree in a block, whether with its first line, the block, and where first lines stand.
+
+    Every line of a block is in a pair with its first line, so these pairs also tell what a block holds.
+    """
     by = np.lexsort((line, block))
     new = np.r_[True, np.diff(block[by]) != 0]
     heads = by[new]
@@ -163,7 +173,8 @@ def _candidates(block: np.ndarray, line: np.ndarray) -> tuple[np.ndarray, np.nda
     a = np.r_[first, line[around][:-1][same]]
     b = np.r_[line, line[around][1:][same]]
     led = np.r_[np.ones(len(line), bool), np.zeros(same.sum(), bool)]
-    return np.minimum(a, b)[a != b], np.maximum(a, b)[a != b], led[a != b], heads
+    shared = np.r_[block, block[around][1:][same]]
+    return np.minimum(a, b)[a != b], np.maximum(a, b)[a != b], led[a != b], shared[a != b], heads
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,9 +186,10 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def found() -> pa.RecordBatch:
         block, line = np.concatenate(blocks), np.concatenate(lines)
-        a, b, led, heads = _candidates(block, line)
+        a, b, led, shared, heads = _candidates(block, line)
         blocks[:], lines[:] = [block[heads]], [line[heads]]
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(led)], ["a", "b", "led"])
+        shared = (here << 32) + shared.astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(led), pa.array(shared)], ["a", "b", "led", "block"])
 
     for batch in batches:
         for row in batch.to_pylist():
@@ -194,6 +206,54 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield found()
 
 
+def letter_marks(text: str) -> np.ndarray:
+    """Marks for the letter pairs that a text holds; one edit changes four of them at most."""
+    letters = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4").astype(np.uint64)
+    marks = np.zeros(64 * MARKS, bool)
+    marks[mix(letters[:-1] << np.uint64(32) | letters[1:]) % np.uint64(len(marks))] = True
+    return np.packbits(marks).view("<i8")
+
+
+def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            marks = np.stack([letter_marks(x.as_py()) for x in batch["text"]], 1)
+            yield pa.RecordBatch.from_arrays([batch["line"], batch["size"], *map(pa.array, marks)], ["line", "size", *(f"m{k}" for k in range(MARKS))])
+
+
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose lines are not in one group."""
+    for k in "ab":
+        group = groups.select(F.col("node").alias(k), F.col("component").alias(f"group_{k}"))
+        pairs = pairs.join(group, k, "left").withColumn(f"group_{k}", F.coalesce(f"group_{k}", k))
+    return pairs.where("group_a != group_b").select("a", "b")
+
+
+def _others(met: DataFrame, apart: DataFrame, groups: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of lines that agree in a block, are in different groups and may be alike by size and letter pairs.
+
+    ``apart`` holds the pairs with first lines whose groups differ. Blocks that hold the same lines count as one.
+    """
+    led = met.where("led").select("a", "b", "block")
+    mixed = led.join(apart, ["a", "b"], "left_semi").select("block").distinct()
+    held = led.join(mixed, "block").select("block", F.explode(F.array("a", "b")).alias("line")).distinct()
+    sets = held.groupBy("block").agg(F.count("line").alias("n"), F.bit_xor(F.xxhash64("line")).alias("all"))
+    held = held.join(sets.where("n > 2").dropDuplicates(["n", "all"]).select("block", "n"), "block")
+    marked = texts.join(held.select("line").distinct(), "line", "left_semi").select("line", "text", F.length("text").alias("size"))
+    marks = [f"m{k}" for k in range(MARKS)]
+    marked = marked.mapInArrow(_marked, f"line long, size int, {', '.join(f'{m} long' for m in marks)}")
+    held = held.join(marked, "line").join(groups.select(F.col("node").alias("line"), "component"), "line", "left")
+    held = held.withColumn("group", F.coalesce("component", "line")).drop("component")
+    # A crowded block is dealt to several tasks: each takes a share of its lines and compares it with all.
+    shares = F.floor(F.col("n") / SHARE) + 1
+    a = held.withColumn("share", F.pmod(F.xxhash64("line"), shares)).alias("a")
+    b = held.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), shares - 1))).alias("b")
+    allowed = f"int({1 - similarity:.6f} * greatest(a.size, b.size) + 1e-6)"
+    near = f"abs(a.size - b.size) <= {allowed} and {' + '.join(f'bit_count(a.{m} ^ b.{m})' for m in marks)} <= 4 * {allowed}"
+    both = F.expr(f"a.block = b.block and a.share = b.share and a.line < b.line and a.group != b.group and {near}")
+    return a.join(b.hint("merge"), both).select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct()
+
+
 def _from_lines(use: Callable[[Column], Column]) -> Column:
     """What ``use`` makes of the lines of ``text``, which are split once and not again for every line."""
     return F.transform(F.array(F.split("text", "\n")), use)[0]
@@ -226,7 +286,7 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY, least_b
     distinct = stored(distinct.withColumn("line", F.monotonically_increasing_id()), "distinct")
     places = 1 + int(distinct.agg(F.sum(F.length("blocks"))).first()[0] or 0) // BLOCK_BYTES // PLACE_BLOCKS
     sent = distinct.select("line", "blocks").mapInArrow(_send(places), "place long, n long, lines binary, blocks binary")
-    met = sent.repartition("place").sortWithinPartitions("place").mapInArrow(_meet, "a long, b long, led boolean")
+    met = stored(sent.repartition("place").sortWithinPartitions("place").mapInArrow(_meet, "a long, b long, led boolean, block long"), "met")
     pairs = stored(met.groupBy("a", "b").agg(F.max("led").alias("led")), "pairs")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(distinct, "line")
@@ -245,12 +305,14 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY, least_b
 
     links = stored(alike(pairs.where("led")), "led_links")
     grouped = stored(components(links), "grouped")
-    for k in "ab":
-        group = grouped.select(F.col("node").alias(k), F.col("component").alias(f"group_{k}"))
-        pairs = pairs.join(group, k, "left").withColumn(f"group_{k}", F.coalesce(f"group_{k}", k))
-    links = links.unionByName(alike(pairs.where("not led and group_a != group_b")))
-
-    groups = distinct.join(components(links), F.col("line") == F.col("node"), "left").withColumn("group", F.coalesce("component", "line"))
+    links = stored(links.unionByName(alike(_apart(pairs.where("not led"), grouped))), "links")
+    grouped = stored(components(links), "regrouped")
+    others = _others(met, _apart(pairs.where("led"), grouped), grouped, texts, similarity)
+    more = stored(alike(others.join(pairs, ["a", "b"], "left_anti")), "more_links")
+    if not more.isEmpty():
+        grouped = components(links.unionByName(more))
+
+    groups = distinct.join(grouped, F.col("line") == F.col("node"), "left").withColumn("group", F.coalesce("component", "line"))
     stays = groups.groupBy("group").agg(F.min("first").alias("stays"), F.sum("times").alias("all")).where("all > 1")
     losing = groups.select("key", "group").join(stays, "group").select("key", "stays")
     gone = lines.join(losing, "key").where(~F.struct("doc_id", "version", "line_no").eqNullSafe(F.col("stays")))

@@ -123,6 +123,26 @@ def test_lines_that_differ_in_one_id(spark):
     assert [r.doc_id for r in lines.repeated_lines(documents(spark, texts)).collect()] == [3001]
 
 
+def test_all_lines_of_a_crowded_block(spark):
+    """Made-up log lines that share all words but one; every tenth has an edited copy somewhere among them."""
+    pick = random.Random(9)
+    names = ["".join(pick.choices("0123456789abcdef", k=24)) for _ in range(600)]
+    names += [name[:11] + "x" + name[12:] for name in names[::10]]
+    order = pick.sample(range(len(names)), len(names))
+    given = documents(spark, [f"request {names[k]} was served by the second node" for k in order])
+    want = {max(order.index(k), order.index(600 + k // 10)) for k in range(0, 600, 10)}
+    assert {r.doc_id for r in lines.repeated_lines(given).collect()} == want
+
+
+def test_letter_marks():
+    pick = random.Random(10)
+    text = "".join(pick.choices("abcdeé ", k=200))
+    for _ in range(200):
+        k, new = pick.randrange(200), pick.choice(["", "x", "xy"])
+        changed = lines.letter_marks(text) ^ lines.letter_marks(text[:k] + new + text[k + 1 :])
+        assert np.bitwise_count(changed.view(np.uint64)).sum() <= 4 * max(1, len(new))
+
+
 def test_edited_lines(spark):
     """One changed word in lines of 5 to 80 words, and two or more in some, at any place."""
     pick = random.Random(6)

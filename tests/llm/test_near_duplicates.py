@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from blotter.llm import lines, minhash, passages, vectors
 from blotter.llm.graph import components
 
@@ -134,6 +135,17 @@ def test_all_lines_of_a_crowded_block(spark):
     assert {r.doc_id for r in lines.repeated_lines(given).collect()} == want
 
 
+def test_pipeline_drops_edited_lines_of_a_crowded_block(spark):
+    """Made-up log lines as whole documents: of each edited pair the pipeline keeps the first."""
+    pick = random.Random(11)
+    names = ["".join(pick.choices("0123456789abcdef", k=24)) for _ in range(300)]
+    names += [name[:11] + "x" + name[12:] for name in names[::10]]
+    texts = [f"request {name} was served by the second node" for name in names]
+    docs = spark.createDataFrame([(k, x, len(x)) for k, x in enumerate(texts)], "doc_id long, text string, n_chars int")
+    kept = corpus_pipeline.remove_repeated_lines(spark, docs, "").collect()
+    assert sorted(map(tuple, kept)) == [(k, x, len(x)) for k, x in enumerate(texts[:300])]
+
+
 def test_letter_marks():
     pick = random.Random(10)
     text = "".join(pick.choices("abcdeé ", k=200))

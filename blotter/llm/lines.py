@@ -14,8 +14,8 @@ Blocks travel packed, many to a row. Lines of one block are first compared with
 first of them, and then, if they are not yet in one group with it, with their neighbour
 in an order that differs from block to block. That joins most copies at little cost.
 Where a block still holds several groups, all its lines of different groups are
-compared: marks of their letter pairs, which few edits cannot change much, rule out
-most pairs without a look at the texts.
+compared inside the tasks, which return only links: marks of their letter pairs, which
+few edits cannot change much, rule out most pairs without a look at the texts.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm.edits import allowed_edits, within
 from blotter.llm.graph import components
 from blotter.llm.hashing import mix, powers, slices, word_hashes
 from blotter.session import run_folder
@@ -43,8 +44,8 @@ SHORT = 12
 PACKED, PLACE_BLOCKS = 2_000_000, 4_000_000
 #: Numbers of 64 marks that stand for the letter pairs of a line.
 MARKS = 8
-#: Lines of one block that a task compares with all others of the block, about.
-SHARE = 1000
+#: Lines of a crowded block that are compared with as many others at a time, about, and pairs whose edits are counted at once.
+SHARE, AT_ONCE = 1000, 200_000
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]")
 
 
@@ -97,7 +98,9 @@ def line_keys(words: np.ndarray, first: np.ndarray) -> list[bytes]:
     return [x.tobytes() for x in np.stack(sides, 1)]
 
 
-def _lines(least_bytes: int):
+def _lines(least_bytes: int, blocks: bool):
+    """Every line with its key and, if wanted, its blocks."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs, done = list(zip(batch["doc_id"].to_pylist(), batch["version"].to_pylist(), strict=True)), 0
@@ -107,8 +110,9 @@ def _lines(least_bytes: int):
                 if rows:
                     doc, version, number, texts = zip(*rows, strict=True)
                     words, first = word_hashes(list(texts), marks=False)
-                    columns = [pa.array(doc, pa.int64()), pa.array(version, pa.int64()), pa.array(number, pa.int32()), pa.array(line_keys(words, first)), pa.array(meeting_blocks(words, first))]
-                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "version", "line_no", "key", "blocks"])
+                    columns = [pa.array(doc, pa.int64()), pa.array(version, pa.int64()), pa.array(number, pa.int32()), pa.array(line_keys(words, first))]
+                    columns += [pa.array(meeting_blocks(words, first))] if blocks else []
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "version", "line_no", "key", "blocks"][: len(columns)])
 
     return run
 
@@ -216,9 +220,99 @@ def letter_marks(text: str) -> np.ndarray:
 
 def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        if batch.num_rows:
-            marks = np.stack([letter_marks(x.as_py()) for x in batch["text"]], 1)
-            yield pa.RecordBatch.from_arrays([batch["line"], batch["size"], *map(pa.array, marks)], ["line", "size", *(f"m{k}" for k in range(MARKS))])
+        marks = pa.array([letter_marks(x.as_py()).tobytes() for x in batch["text"]], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch["line"], batch["text"], marks], ["line", "text", "marks"])
+
+
+def _alike(similarity: float):
+    """The pairs whose texts are alike."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, n = batch["text_a"].to_pylist() + batch["text_b"].to_pylist(), np.arange(batch.num_rows)
+            sizes = np.array([len(x) for x in texts], np.int64)
+            allowed = allowed_edits(np.maximum(sizes[: len(n)], sizes[len(n) :]), similarity)
+            yield batch.select(["a", "b"]).filter(pa.array(within(texts, n, n + len(n), allowed)))
+
+    return run
+
+
+def _met_before(block: int, blocks: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Which lines also meet in a block with a lower number, where they are compared instead."""
+    line, other = np.repeat(np.arange(len(blocks)), [len(x) for x in blocks]), np.concatenate(blocks)
+    line, other = line[other < block], other[other < block]
+    _, other, times = np.unique(other, return_inverse=True, return_counts=True)
+    shared = np.cumsum(times > 1) - 1
+    line, other = line[times[other] > 1], shared[other[times[other] > 1]]
+    met = np.zeros((len(left), len(right)), bool)
+    for k in range(0, int(other.max(initial=-1)) + 1, SHARE):
+        held, now = np.zeros((len(blocks), SHARE), np.float32), (other >= k) & (other < k + SHARE)
+        held[line[now], other[now] - k] = 1
+        met |= held[left] @ held[right].T > 0
+    return met
+
+
+def _compare_all(similarity: float):
+    """Links between different groups of lines that meet in a block; rows come in order of ``block, low, high``."""
+
+    def compared(rows: pa.RecordBatch) -> pa.RecordBatch:
+        places = np.stack([rows[c].to_numpy() for c in ("block", "low", "high")])
+        cuts = [0, *(np.flatnonzero((places[:, 1:] != places[:, :-1]).any(0)) + 1).tolist(), rows.num_rows]
+        line, group, share = (rows[c].to_numpy() for c in ("line", "group", "share"))
+        texts, blocks = rows["text"].to_pylist(), [x.values.to_numpy() for x in rows["blocks"]]
+        marks = np.frombuffer(b"".join(rows["marks"].to_pylist()), "<u8").reshape(-1, MARKS)
+        sizes, found, held, n = np.array([len(x) for x in texts]), [], [], 0
+
+        def check() -> None:
+            a, b = np.concatenate([x for x, _ in held]), np.concatenate([x for _, x in held])
+            same = within(texts, a, b, allowed_edits(np.maximum(sizes[a], sizes[b]), similarity))
+            found.append(np.stack([a[same], b[same]]))
+            held.clear()
+
+        for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+            block, low, high = places[:, start].tolist()
+            left, right = (start + np.flatnonzero(share[start:end] == k) for k in (low, high))
+            near = group[left][:, None] != group[right]
+            if low == high:
+                near &= line[left][:, None] < line[right]
+            allowed = allowed_edits(np.maximum(sizes[left][:, None], sizes[right]), similarity)
+            near &= np.abs(sizes[left][:, None] - sizes[right]) <= allowed
+            changed = np.zeros(near.shape, np.int64)
+            for k in range(MARKS):
+                changed += np.bitwise_count(marks[left, k][:, None] ^ marks[right, k])
+            near &= changed <= 4 * allowed
+            if near.any():
+                a, b = np.nonzero(near & ~_met_before(block, blocks[start:end], left - start, right - start))
+                for k in range(0, len(a), AT_ONCE):
+                    held.append((left[a[k : k + AT_ONCE]], right[b[k : k + AT_ONCE]]))
+                    n += len(held[-1][0])
+                    if n >= AT_ONCE:
+                        check()
+                        n = 0
+        if held:
+            check()
+        a, b = np.concatenate([np.zeros((2, 0), np.int64), *found], 1)
+        # One link between two groups joins them.
+        _, once = np.unique(np.sort(np.stack([group[a], group[b]]), 0), axis=1, return_index=True)
+        return pa.RecordBatch.from_arrays([pa.array(line[a[once]]), pa.array(line[b[once]])], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.concat_batches([rest, batch]) if rest else batch
+            last = np.ones(rows.num_rows, bool)
+            for c in ("block", "low", "high"):
+                last &= rows[c].to_numpy() == rows[c][-1].as_py()
+            first = int(last.argmax())
+            if first:
+                yield compared(rows.slice(0, first))
+            rest = rows.slice(first)
+        if rest:
+            yield compared(rest)
+
+    return run
 
 
 def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -230,7 +324,7 @@ def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _others(met: DataFrame, apart: DataFrame, groups: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """All pairs of lines that agree in a block, are in different groups and may be alike by size and letter pairs.
+    """Links between lines that agree in a block and are in different groups.
 
     ``apart`` holds the pairs with first lines whose groups differ. Blocks that hold the same lines count as one.
     """
@@ -239,19 +333,19 @@ def _others(met: DataFrame, apart: DataFrame, groups: DataFrame, texts: DataFram
     held = led.join(mixed, "block").select("block", F.explode(F.array("a", "b")).alias("line")).distinct()
     sets = held.groupBy("block").agg(F.count("line").alias("n"), F.bit_xor(F.xxhash64("line")).alias("all"))
     held = held.join(sets.where("n > 2").dropDuplicates(["n", "all"]).select("block", "n"), "block")
-    marked = texts.join(held.select("line").distinct(), "line", "left_semi").select("line", "text", F.length("text").alias("size"))
-    marks = [f"m{k}" for k in range(MARKS)]
-    marked = marked.mapInArrow(_marked, f"line long, size int, {', '.join(f'{m} long' for m in marks)}")
-    held = held.join(marked, "line").join(groups.select(F.col("node").alias("line"), "component"), "line", "left")
-    held = held.withColumn("group", F.coalesce("component", "line")).drop("component")
-    # A crowded block is dealt to several tasks: each takes a share of its lines and compares it with all.
+    held = held.groupBy("line").agg(F.collect_list(F.struct("block", "n")).alias("held"))
+    marked = texts.join(held, "line", "left_semi").mapInArrow(_marked, "line long, text string, marks binary")
+    held = held.join(marked, "line")
+    held = held.join(groups.select(F.col("node").alias("line"), "component"), "line", "left")
+    lines = held.select("line", F.coalesce("component", "line").alias("group"), "text", "marks", F.col("held.block").alias("blocks"), F.inline("held"))
+    # A crowded block is dealt to several tasks: each compares two shares of its lines, or one with itself.
     shares = F.floor(F.col("n") / SHARE) + 1
-    a = held.withColumn("share", F.pmod(F.xxhash64("line"), shares)).alias("a")
-    b = held.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), shares - 1))).alias("b")
-    allowed = f"int({1 - similarity:.6f} * greatest(a.size, b.size) + 1e-6)"
-    near = f"abs(a.size - b.size) <= {allowed} and {' + '.join(f'bit_count(a.{m} ^ b.{m})' for m in marks)} <= 4 * {allowed}"
-    both = F.expr(f"a.block = b.block and a.share = b.share and a.line < b.line and a.group != b.group and {near}")
-    return a.join(b.hint("merge"), both).select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct()
+    lines = lines.withColumn("share", F.pmod(F.xxhash64("line"), shares)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), shares - 1)))
+    lines = lines.withColumn("low", F.least("share", "other")).withColumn("high", F.greatest("share", "other")).drop("other", "n")
+    place = ["block", "low", "high"]
+    # A named number keeps Spark from merging partitions of few bytes, which can hold many comparisons.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lines.repartition(tasks, *place).sortWithinPartitions(*place).mapInArrow(_compare_all(similarity), "a long, b long")
 
 
 def _from_lines(use: Callable[[Column], Column]) -> Column:
@@ -279,7 +373,8 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY, least_b
         return spark.read.parquet(f"{folder}/{name}")
 
     given = documents.select("doc_id", _version().alias("version"), "text")
-    lines = stored(given.mapInArrow(_lines(least_bytes), "doc_id long, version long, line_no int, key binary, blocks binary"), "lines")
+    columns = "doc_id long, version long, line_no int, key binary"
+    lines = given.mapInArrow(_lines(least_bytes, blocks=True), f"{columns}, blocks binary")
     earliest = F.min(F.struct("doc_id", "version", "line_no")).alias("first")
     distinct = lines.groupBy("key").agg(earliest, F.count("key").alias("times"), F.first("blocks").alias("blocks"))
     # Lines travel in many copies, so each gets a short number; storing it makes it last.
@@ -297,24 +392,24 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY, least_b
     texts = given.join(wanted, own).select(F.inline(pick))
     texts = stored(texts.groupBy("line").agg(F.min(plain).alias("text")), "texts")
     side = lambda k: texts.select(F.col("line").alias(k), F.col("text").alias(f"text_{k}"))
-    allowed = f"int({1 - similarity:.6f} * greatest(length(text_a), length(text_b)) + 1e-6)"
 
     def alike(pairs: DataFrame) -> DataFrame:
         both = pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
-        return both.where(F.expr(f"levenshtein(text_a, text_b, {allowed}) >= 0")).select("a", "b")
+        return both.mapInArrow(_alike(similarity), "a long, b long")
 
     links = stored(alike(pairs.where("led")), "led_links")
     grouped = stored(components(links), "grouped")
     links = stored(links.unionByName(alike(_apart(pairs.where("not led"), grouped))), "links")
     grouped = stored(components(links), "regrouped")
-    others = _others(met, _apart(pairs.where("led"), grouped), grouped, texts, similarity)
-    more = stored(alike(others.join(pairs, ["a", "b"], "left_anti")), "more_links")
+    more = stored(_others(met, _apart(pairs.where("led"), grouped), grouped, texts, similarity), "more_links")
     if not more.isEmpty():
         grouped = components(links.unionByName(more))
 
     groups = distinct.join(grouped, F.col("line") == F.col("node"), "left").withColumn("group", F.coalesce("component", "line"))
     stays = groups.groupBy("group").agg(F.min("first").alias("stays"), F.sum("times").alias("all")).where("all > 1")
     losing = groups.select("key", "group").join(stays, "group").select("key", "stays")
+    # Keys are quick to compute again, while stored lines take as much room as the texts.
+    lines = given.mapInArrow(_lines(least_bytes, blocks=False), columns)
     gone = lines.join(losing, "key").where(~F.struct("doc_id", "version", "line_no").eqNullSafe(F.col("stays")))
     return stored(gone.groupBy("doc_id", "version").agg(F.collect_set("line_no").alias("repeated")), "repeated")
 

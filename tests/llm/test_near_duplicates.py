@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from blotter.llm import lines, minhash, passages, vectors
+from blotter.llm import edits, lines, minhash, passages, vectors
 from blotter.llm.graph import components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -135,6 +135,46 @@ def test_all_lines_of_a_crowded_block(spark):
     assert {r.doc_id for r in lines.repeated_lines(given).collect()} == want
 
 
+def test_crowded_block_in_many_shares(spark, monkeypatch):
+    """Made-up log lines: no edited pair is lost between the shares of a block, and only links leave the tasks."""
+    pick = random.Random(12)
+    names = ["".join(pick.choices("0123456789abcdef", k=24)) for _ in range(300)]
+    names += [name[:11] + "x" + name[12:] for name in names[::10]]
+    texts = [(k, f"request {name} was served by the second node") for k, name in enumerate(names)]
+    texts = spark.createDataFrame(texts, "line long, text string")
+    met = spark.createDataFrame([(0, k, True, block) for k in range(1, 330) for block in (5, 6 + k % 2)], "a long, b long, led boolean, block long")
+    groups = spark.createDataFrame([], "node long, component long")
+    monkeypatch.setattr(lines, "SHARE", 40)
+    found = lines._others(met, met.select("a", "b"), groups, texts, 0.9).collect()
+    assert sorted((min(r), max(r)) for r in found) == [(10 * k, 300 + k) for k in range(30)]
+
+
+def test_few_edits():
+    """Made-up texts: the pairs within some edits are those that the whole table of edits gives."""
+
+    def distance(a: str, b: str) -> int:
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    pick = random.Random(13)
+    for letters in ("ab", "abcdefgh é漢", "".join(map(chr, range(300, 900)))):
+        texts = []
+        for _ in range(300):
+            text = pick.choices(letters, k=pick.choice([0, 1, 2, 5, 20, 150]))
+            texts.append("".join(text))
+            for _ in range(pick.randrange(12)):
+                k = pick.randrange(len(text) + 1)
+                text[k : k + pick.randrange(2)] = pick.choices(letters, k=pick.randrange(2))
+            texts.append("".join(text))
+        allowed = np.array([pick.randrange(12) for _ in range(300)])
+        want = [distance(a, b) <= k for a, b, k in zip(texts[::2], texts[1::2], allowed, strict=True)]
+        assert edits.within(texts, np.arange(0, 600, 2), np.arange(1, 600, 2), allowed).tolist() == want
+
+
 def test_pipeline_drops_edited_lines_of_a_crowded_block(spark):
     """Made-up log lines as whole documents: of each edited pair the pipeline keeps the first."""
     pick = random.Random(11)

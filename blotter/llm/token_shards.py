@@ -38,7 +38,8 @@ def frequent_pairs(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndar
     """The most frequent pairs, where they start, and which pair starts there."""
     cell = (symbols[:-1] * np.uint32(2654435761) ^ symbols[1:] * np.uint32(2246822519)) >> np.uint32(12)
     counts = np.bincount(cell, minlength=CELLS)
-    least = max(LEAST, np.partition(counts, -PAIRS)[-PAIRS])
+    enough = counts[counts >= LEAST]
+    least = np.partition(enough, -PAIRS)[-PAIRS] if len(enough) > PAIRS else LEAST
     at = np.flatnonzero((counts >= least)[cell])
     pairs = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
     found, which, times = np.unique(pairs, return_inverse=True, return_counts=True)
@@ -70,8 +71,7 @@ def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     return base, rules, spans, symbols
 
 
-def expand(symbols: np.ndarray, base: int, rules: np.ndarray) -> np.ndarray:
-    """The ids that symbols stand for."""
+def _replace(symbols: np.ndarray, base: int, rules: np.ndarray) -> np.ndarray:
     while (new := symbols >= base).any():
         first = np.cumsum(1 + new) - 1 - new
         out = np.empty(len(symbols) + int(new.sum()), np.uint32)
@@ -82,6 +82,29 @@ def expand(symbols: np.ndarray, base: int, rules: np.ndarray) -> np.ndarray:
     return symbols
 
 
+def expand(symbols: np.ndarray, base: int, rules: np.ndarray) -> np.ndarray:
+    """The ids that symbols stand for. Rules are expanded once, and their ids copied wherever they are used."""
+    inner, spans = rules >= base, np.ones(len(rules), np.int64)
+    while True:
+        width = np.ones(rules.shape, np.int64)
+        width[inner] = spans[rules[inner] - base]
+        if (width.sum(1) == spans).all():
+            break
+        spans = width.sum(1)
+    ids = _replace(np.arange(base, base + len(rules), dtype=np.uint32), base, rules)
+    new = np.flatnonzero(symbols >= base)
+    rule = symbols[new] - base
+    size = np.ones(len(symbols), np.int64)
+    size[new] = spans[rule]
+    first = np.cumsum(size) - size
+    out = np.empty(int(size.sum()), np.uint32)
+    out[first] = symbols
+    nth = np.arange(int(spans[rule].sum()))
+    before = np.cumsum(spans[rule]) - spans[rule]
+    out[nth + np.repeat(first[new] - before, spans[rule])] = ids[nth + np.repeat((np.cumsum(spans) - spans)[rule] - before, spans[rule])]
+    return out
+
+
 def read_range(shard: dict, start: int, end: int) -> np.ndarray:
     """Ids ``start`` to ``end`` of one shard; only the symbols that cover them are expanded."""
     symbols, spans = np.frombuffer(shard["symbols"], np.uint32), np.frombuffer(shard["spans"], np.int64)

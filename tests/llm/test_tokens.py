@@ -33,6 +33,13 @@ def test_word_table_equals_library(name):
     assert [np.frombuffer(x, ID).tolist() for x in own.encode(texts)] == expected(name, texts)
 
 
+def test_plain_parts_need_no_library_call(monkeypatch):
+    texts = ["Schöne Grüße, don't 'some' 15 ¼ ÀÉ!", "", "It''s \n 'LL've ß'"]
+    want, own = expected(WORDS, texts), encoder(tokenizer_path(WORDS))
+    monkeypatch.setattr(own, "whole", None)
+    assert [np.frombuffer(x, ID).tolist() for x in own.encode(texts)] == want
+
+
 @pytest.mark.parametrize(("chunk", "overlap"), [(64_000, 1_000), (300, 100)])
 def test_counts_in_overlapping_chunks(spark, chunk, overlap):
     pick = random.Random(5)

@@ -192,7 +192,7 @@ def _send(places: int, length: int):
 
 
 def _meet(length: int):
-    """Strings of one place that also start in a document with a smaller id, as ranges per document."""
+    """Strings of one place that also start in a document with a smaller id, one range per row."""
 
     def run(rows: pa.Table) -> pa.Table:
         heads, texts = [], []
@@ -219,12 +219,7 @@ def _meet(length: int):
         new = np.r_[True, (np.diff(run_of[place]) != 0) | (np.diff(begins) != 1)][: len(place)]
         at = np.flatnonzero(new)
         last = np.r_[at[1:], len(place)] - 1 if len(at) else at
-        spans = np.stack([doc[run_of[place[at]]], begins[at], begins[last] + length], 1)
-        spans = spans[np.lexsort((spans[:, 1], spans[:, 0]))]
-        edges = np.flatnonzero(np.r_[True, np.diff(spans[:, 0]) != 0][: len(spans)])
-        offsets = pa.array(np.r_[edges, len(spans)], pa.int32())
-        lists = [pa.ListArray.from_arrays(offsets, pa.array(spans[:, k])) for k in (1, 2)]
-        return pa.table([pa.array(spans[edges, 0]), *lists], ["doc_id", "begins", "ends"])
+        return pa.table([doc[run_of[place[at]]], begins[at], begins[last] + length], ["doc_id", "begin", "end"])
 
     return run
 
@@ -286,8 +281,8 @@ def remove_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     shared = stored(shared.groupBy("doc_id").agg(F.collect_list("hashes").alias("hashes")), "shared")
     sent = long.join(shared, "doc_id").select("doc_id", "text", "hashes")
     sent = sent.mapInArrow(_send(places, length), "place long, runs long, size long, head binary, under binary")
-    met = sent.groupBy("place").applyInArrow(_meet(length), "doc_id long, begins array<long>, ends array<long>")
-    met = met.groupBy("doc_id").agg(*[F.flatten(F.collect_list(c)).alias(c) for c in ("begins", "ends")])
+    met = sent.groupBy("place").applyInArrow(_meet(length), "doc_id long, begin long, end long")
+    met = met.groupBy("doc_id").agg(*[F.collect_list(c).alias(f"{c}s") for c in ("begin", "end")])
     whole = copies.select("doc_id", F.array(F.lit(0).cast("long")).alias("begins"), F.array("size").alias("ends"))
     joined = texts.join(stored(met.unionByName(whole), "spans"), "doc_id", "left")
     return joined.select("doc_id", "text", "begins", "ends").mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

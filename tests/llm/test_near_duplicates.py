@@ -5,6 +5,8 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 import corpus_pipeline
@@ -81,6 +83,22 @@ def test_removed_passages(spark, texts):
     assert sorted((*r[:4], hashlib.sha256(r.kept).hexdigest()) for r in rows) == want
 
 
+def test_ranges_do_not_depend_on_meeting_places():
+    shared = " ".join(f"word{k * k}" for k in range(100))
+    docs = pa.record_batch([pa.array([1, 2, 3]), pa.array([shared, f"x{shared}", f"{shared}y"])], ["doc_id", "text"])
+
+    def each_place(batches, use):
+        rows = pa.Table.from_batches(batches)
+        return pa.concat_tables(use(rows.filter(pc.equal(rows["place"], k))) for k in set(rows["place"].to_pylist()))
+
+    def rows(places):
+        known = each_place(passages._announce(places, 50)(iter([docs])), passages._shared).to_pylist()
+        hashes = pa.array([[r["hashes"] for r in known if r["doc_id"] == k] for k in (1, 2, 3)])
+        return each_place(passages._send(places, 50)(iter([docs.append_column("hashes", hashes)])), passages._meet(50)).num_rows
+
+    assert rows(1) == rows(7) == rows(40) > 2
+
+
 def test_repeated_and_missing_ids(spark):
     rows = [(1, "b" * 60), (1, "a" * 60), (2, "a" * 70), (2, "a" * 70), (None, "a" * 60), (None, None), (3, "b" * 60)]
     found = passages.remove_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()

@@ -1,6 +1,7 @@
 """Token counts, packing and stored ids against the tokenizers library itself."""
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -33,6 +34,18 @@ def test_word_table_equals_library(name):
     assert [np.frombuffer(x, ID).tolist() for x in own.encode(texts)] == expected(name, texts)
 
 
+def test_no_words_stay_in_memory():
+    own = encoder(tokenizer_path(BYTES))
+    list(own.encode(["some words first"]))
+    tracemalloc.start()
+    for _ in own.encode([" ".join(f"w{k}" for k in range(30_000))]):
+        pass
+    del _
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept < 500_000
+
+
 def test_plain_parts_need_no_library_call(monkeypatch):
     texts = ["Schöne Grüße, don't 'some' 15 ¼ ÀÉ!", "", "It''s \n 'LL've ß'"]
     want, own = expected(WORDS, texts), encoder(tokenizer_path(WORDS))

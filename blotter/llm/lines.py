@@ -41,7 +41,7 @@ BLOCK_BYTES = 5
 #: Up to so many words, lines meet whichever one or two words differ.
 SHORT = 12
 #: Blocks that one row packs at most, and blocks per meeting place, which bound the memory of a task.
-PACKED, PLACE_BLOCKS = 2_000_000, 4_000_000
+PACKED, PLACE_BLOCKS = 2_000_000, 2_000_000
 #: Numbers of 64 marks that stand for the letter pairs of a line.
 MARKS = 8
 #: Lines of a crowded block that are compared with as many others at a time, about, and pairs whose edits are counted at once.

@@ -25,6 +25,8 @@ from blotter.session import run_folder
 SEQUENCE_LENGTH = 2048
 #: Pieces that one task numbers at a time.
 NUMBERED_TOGETHER = 200_000
+#: Bytes of ids that a task returns at a time, unless one text has more, which bound its memory.
+SENT_BYTES = 4_000_000
 PIECES_SQL = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -38,20 +40,28 @@ def cut(n_ids: int, length: int) -> list[tuple[int, int]]:
 def token_pieces(documents: DataFrame, path: str, length: int = SEQUENCE_LENGTH, end_id: int = 0, with_ids: bool = False) -> DataFrame:
     """Encode every text, add ``end_id`` and cut what is longer than ``length``."""
 
+    def pieces(docs: list[int | None], found: list[bytes]) -> pa.RecordBatch:
+        rows = [(d, k, a, b - a, zlib.crc32(ids[4 * a : 4 * b])) for d, ids in zip(docs, found, strict=True) for k, (a, b) in enumerate(cut(len(ids) // 4, length))]
+        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+        columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
+        if with_ids:
+            ends = np.cumsum([0, *(row[3] for row in rows)])
+            columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4"))))
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: len(columns)])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.array([end_id], ID).tobytes()
         for batch in batches:
-            rows: list[tuple] = []
-            ids = encoder(path).encode(x.as_py() for x in batch["text"])
-            for doc_id, found in zip(batch["doc_id"].to_pylist(), ids, strict=True):
-                found += end
-                for k, (a, b) in enumerate(cut(len(found) // 4, length)):
-                    piece = found[4 * a : 4 * b]
-                    rows.append((doc_id, k, a, b - a, zlib.crc32(piece), *[np.frombuffer(piece, ID).astype("i4")] * with_ids))
-            if rows:
-                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
-                columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=False)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: len(columns)])
+            docs, found, size = [], [], 0
+            for doc_id, ids in zip(batch["doc_id"], encoder(path).encode(x.as_py() for x in batch["text"]), strict=True):
+                docs.append(doc_id.as_py())
+                found.append(ids + end)
+                size += len(found[-1])
+                if size >= SENT_BYTES:
+                    yield pieces(docs, found)
+                    docs, found, size = [], [], 0
+            if docs:
+                yield pieces(docs, found)
 
     return documents.select("doc_id", "text").mapInArrow(run, PIECES_SQL + ", ids array<int>" * with_ids)
 
@@ -141,5 +151,12 @@ def pack_documents(documents: DataFrame, path: str, length: int = SEQUENCE_LENGT
     occur; other columns are ignored; no documents give no rows.
     """
     spark, folder = documents.sparkSession, run_folder(documents.sparkSession, "packing")
-    token_pieces(documents, path, length, end_id, with_ids).write.parquet(folder)
-    return pack_pieces(spark.read.parquet(folder), length)
+    pieces = token_pieces(documents, path, length, end_id, with_ids)
+    if not with_ids:
+        pieces.write.parquet(folder)
+        return pack_pieces(spark.read.parquet(folder), length)
+    # Ids are large and take no part in the plan: they stay behind and join the places by a row number, which storing makes last.
+    pieces.withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
+    stored = spark.read.parquet(folder)
+    placed = pack_pieces(stored.drop("ids"), length).join(stored.select("row", "ids"), "row")
+    return placed.select(*pieces.columns, "sequence_id", "offset")

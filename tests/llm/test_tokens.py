@@ -5,6 +5,7 @@ import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from blotter.llm import packing, token_counts, token_shards
@@ -82,6 +83,26 @@ def test_pieces_fill_sequences_without_gaps(spark):
     assert len(sequences) <= 1 + -(-sum(map(len, ids)) // 32)
 
 
+def test_ids_leave_a_task_in_small_batches(monkeypatch):
+    """So a worker never holds the ids of thousands of texts."""
+    monkeypatch.setattr(packing, "SENT_BYTES", 400)
+    found = []
+
+    class Rows:
+        """Runs the task's function in this process."""
+
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, run, schema):
+            given = pa.RecordBatch.from_pydict({"doc_id": list(range(100)), "text": ["of the end"] * 99 + [None]})
+            found.extend(run(iter([given])))
+
+    packing.token_pieces(Rows(), tokenizer_path(BYTES), with_ids=True)
+    assert sum(b.num_rows for b in found) == 100
+    assert max(len(b["ids"].flatten()) for b in found) <= 110
+
+
 def test_fullest_combination_is_the_best_one():
     pick = random.Random(11)
     for _ in range(200):

@@ -15,6 +15,7 @@ import hashlib
 from codecs import getincrementaldecoder
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.tokens import ID, SPLIT, UNCLEAR_SPACE
+from blotter.llm.tokens import ID, SPLIT, UNCLEAR_SPACE, encode_words
 
 #: A text may be cut before any white space that follows something else.
 CUT = regex.compile(r"(?<=\S)\s")
-#: Characters split into words at a time, transitions and words kept: these bound a worker's memory.
-SLICE_CHARS, STEPS_KEPT, WORDS_KEPT = 1_000_000, 500_000, 300_000
+#: Characters split into words at a time, transitions and parts of words kept: these bound a worker's memory.
+SLICE_CHARS, STEPS_KEPT, WORDS_KEPT = 4_000_000, 500_000, 300_000
 #: Longer words are encoded whenever they occur.
 LONG_WORD = 64
 #: Ids decoded at a time.
@@ -147,41 +148,82 @@ class Transducer:
         return [*out, *self.states[state][1][-1][0]]
 
 
+def cut_text(text: str) -> Iterator[str]:
+    """A long text in slices that are encoded on their own."""
+    start = 0
+    while start < len(text):
+        cut = CUT.search(text, start + SLICE_CHARS)
+        end = cut.start() if cut else len(text)
+        yield text[start:end]
+        start = end
+
+
 class Codec:
     """Encodes texts to ids and decodes ids to text."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.transducer, self.split = Transducer(ranks), regex.compile(SPLIT)
-        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
-        out, start = [], 0
-        while start < len(text):
-            cut = CUT.search(text, start + SLICE_CHARS)
-            end = cut.start() if cut else len(text)
-            part, table = text[start:end], self.words
-            if UNCLEAR_SPACE.search(part):
-                words = self.split.findall(part)
-            else:  # every space begins a new word
-                head, *words = part.split(" ")
-                words = [head, *[" " + w for w in words]]
-            new = {w for w in words if w not in table}
-            for word in new:
-                ids = self.earlier.get(word)
-                table[word] = self.ids(word) if ids is None else ids
-            out += map(table.__getitem__, words)
-            start = end
-            for word in new:
-                if len(word) > LONG_WORD:
-                    del table[word]
-            if len(table) > WORDS_KEPT:  # words in use come back from the earlier table
-                self.words, self.earlier = {}, table
-        return b"".join(out)
-
-    def ids(self, words: str) -> bytes:
-        return np.array([i for word in self.split.findall(words) for i in self.transducer.encode(word.encode())], ID).tobytes()
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Ids of each text, in order."""
+        held, size = [], 0
+        for text in texts:
+            if len(text) > SLICE_CHARS:
+                yield from self._slice(held)
+                held, size = [], 0
+                yield b"".join(ids for part in cut_text(text) for ids in self._slice([part]))
+                continue
+            held.append(text)
+            size += len(text)
+            if size >= SLICE_CHARS:
+                yield from self._slice(held)
+                held, size = [], 0
+        yield from self._slice(held)
+
+    def _slice(self, texts: list[str]) -> list[bytes]:
+        out = [b""] * len(texts)
+        unclear = [bool(UNCLEAR_SPACE.search(text)) for text in texts]
+        for way in (False, True):
+            own = [k for k, x in enumerate(unclear) if x == way]
+            some = [texts[k] for k in own]
+            for k, ids in zip(own, self._whole(some) if way else encode_words(some, self._whole, self._words), strict=True):
+                out[k] = ids
+        if len(self.parts) > WORDS_KEPT:  # parts in use come back from the earlier table
+            self.parts, self.earlier = {}, self.parts
+        return out
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        return [b"".join(self._ids(self.split.findall(text))) for text in texts]
+
+    def _words(self, data: bytes, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct words that each begin with a space, and the number of each word's ids."""
+        text = data.decode()
+        parts = self.split.findall(text)
+        first = np.flatnonzero(np.fromiter(map(str.startswith, parts, repeat(" ")), bool, len(parts)))
+        if len(first) < len(start) - 1:  # white space of one word ran into the next
+            each = [self.split.findall(" " + word) for word in text.split(" ")[1:]]
+            parts, first = list(chain.from_iterable(each)), np.cumsum([0, *map(len, each[:-1])])
+        ids = self._ids(parts)
+        return np.frombuffer(b"".join(ids), ID), np.add.reduceat(np.fromiter(map(len, ids), np.int64, len(ids)), first) // ID.itemsize
+
+    def _ids(self, parts: list[str]) -> list[bytes]:
+        """Ids of each part of a text that is encoded on its own; each distinct one is encoded once."""
+        table, long = self.parts, []
+        for part in set(parts).difference(table):
+            ids = self.earlier.get(part)
+            table[part] = np.array(self.transducer.encode(part.encode()), ID).tobytes() if ids is None else ids
+            if len(part) > LONG_WORD:
+                long.append(part)
+        found = list(map(table.__getitem__, parts))
+        for part in long:
+            del table[part]
+        return found
 
     def decode(self, ids: Iterable[np.ndarray]) -> Iterator[str]:
         """The text of arrays of ids, piece by piece; a character cut between two arrays waits for its rest."""
@@ -203,8 +245,7 @@ def _round_trip(path: str):
             own = codec(tuple(f))
         for batch in batches:
             rows = []
-            for text in batch["text"]:
-                ids = own.encode(text.as_py())
+            for ids in own.encode_all(text.as_py() for text in batch["text"]):
                 array, back = np.frombuffer(ids, ID), hashlib.sha256()
                 for piece in own.decode(array[k : k + SLICE_IDS] for k in range(0, len(array), SLICE_IDS)):
                     back.update(piece.encode())
@@ -221,7 +262,7 @@ def _encode(path: str):
         with open(path, "rb") as f:
             own = codec(tuple(f))
         for batch in batches:
-            ids = [np.frombuffer(own.encode(text.as_py()), ID).astype(np.int32) for text in batch["text"]]
+            ids = [np.frombuffer(x, ID).astype(np.int32) for x in own.encode_all(text.as_py() for text in batch["text"])]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
 
     return run
@@ -244,6 +285,6 @@ def check_round_trip(documents: DataFrame, path: str) -> DataFrame:
 
     The hashes are those of the ids, as little-endian unsigned 32-bit integers,
     and of the decoded bytes. Null, empty and repeated rows count as in
-    ``encode_texts``. Each task keeps one text at a time besides its tables.
+    ``encode_texts``. Each task keeps a slice of the texts, or one long text, at a time besides its tables.
     """
     return _texts(documents).mapInArrow(_round_trip(path), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

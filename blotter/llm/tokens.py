@@ -186,13 +186,7 @@ class Encoder:
         return out
 
     def _by_word(self, texts: list[str]) -> list[bytes]:
-        """Each word is encoded with the space before it, and what precedes the first space on its own."""
-        heads = [text.partition(" ")[0] for text in texts]
-        rest = [text[len(head) :].encode() for head, text in zip(heads, texts, strict=True)]
-        data = b"".join(rest)
-        start = np.flatnonzero(np.frombuffer(data, np.uint8) == ord(" "))
-        ends = np.searchsorted(start, np.cumsum([len(r) for r in rest]))
-        return [head + ids for head, ids in zip(self.whole(heads), put_ids(data, start, ends, self._words), strict=True)]
+        return encode_words(texts, self.whole, self._words)
 
     def _words(self, data: bytes, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of words that each begin with a space, and the number of each word's ids; many share one call."""
@@ -251,6 +245,19 @@ def put_ids(data: bytes, start: np.ndarray, ends: np.ndarray, encode: Callable)
     return [found[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
+def encode_words(texts: list[str], whole: Callable, words: Callable) -> list[bytes]:
+    """Ids of texts in which each word is encoded with the space before it, and what precedes the first space on its own.
+
+    ``whole`` encodes a list of texts and ``words`` the distinct words as in ``put_ids``.
+    """
+    heads = [text.partition(" ")[0] for text in texts]
+    rest = [text[len(head) :].encode() for head, text in zip(heads, texts, strict=True)]
+    data = b"".join(rest)
+    start = np.flatnonzero(np.frombuffer(data, np.uint8) == ord(" "))
+    ends = np.searchsorted(start, np.cumsum([len(r) for r in rest]))
+    return [head + ids for head, ids in zip(whole(heads), put_ids(data, start, ends, words), strict=True)]
+
+
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
     """The worker's encoder of a tokenizer file."""

@@ -53,6 +53,22 @@ def test_small_tables_and_slices_change_nothing(ranks, monkeypatch):
     assert byte_pairs.Codec(ranks).encode(text) == want
 
 
+def test_many_texts_at_once(ranks):
+    """Distinct words stand next to others than in their texts, which must not join their white space."""
+    library = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    found = [*texts(2000, 12)[1:], "x b\n", "x ", "x \ny", "x b\n\n", "x c"]
+    for some in (found, found[-5:]):
+        assert [np.frombuffer(x, ID).tolist() for x in byte_pairs.Codec(ranks).encode_all(some)] == [library.encode_ordinary(x) for x in some]
+
+
+def test_parts_of_words_are_encoded_once(ranks, monkeypatch):
+    own, seen = byte_pairs.Codec(ranks), []
+    encode = own.transducer.encode
+    monkeypatch.setattr(own.transducer, "encode", lambda word: seen.append(word) or encode(word))
+    own.encode("a housing, housing. (housing) housing; housing")
+    assert len(seen) == len(set(seen))
+
+
 def test_tokens_that_no_merge_makes():
     """Made-up ranks: without 'ab' and 'bc' no merge makes 'abc', but a whole word still gets it."""
     ranks = {bytes((k,)): k for k in range(256)} | {b"abc": 256, b"ca": 257}

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 
 #: Bytes hashed at a time, unless one text is longer.
 SLICE_BYTES = 2_000_000
+#: Bytes whose sums are in memory at once, about, so that they stay in the processor's cache.
+WINDOW = 50_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -23,7 +26,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(31)
 
 
-_BYTES = mix(np.arange(1, 257, dtype=np.uint64))
+_LOWER_BYTES = mix(np.arange(1, 257, dtype=np.uint64))[_LOWER]
 
 
 def powers(base: np.uint64, n: int) -> np.ndarray:
@@ -32,6 +35,11 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
+@lru_cache
+def _window_powers() -> tuple[np.ndarray, np.ndarray]:
+    return powers(_STEP, 2 * WINDOW), powers(_BACK, 2 * WINDOW)
+
+
 def slices(texts: Sequence[str | None]) -> Iterator[list[bytes]]:
     """The texts as UTF-8, in order, in lists of bounded size; a null text is empty."""
     part, size = [], 0
@@ -52,12 +60,18 @@ def word_hashes(texts: list[bytes], marks: bool = True) -> tuple[np.ndarray, np.
     Without ``marks``, ASCII punctuation also stands between words.
     """
     data = np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8)
-    edges = np.flatnonzero(np.diff((_SPACE if marks else _SPACE | _MARKS)[data])) + 1
-    starts, ends = edges[::2], edges[1::2]
-    sums = np.cumsum(_BYTES[_LOWER[data]] * powers(_STEP, len(data)), dtype=np.uint64)
-    words = mix((sums[ends - 1] - sums[starts - 1]) * powers(_BACK, len(data))[starts])
     begin = 1 + np.cumsum([0] + [len(t) + 1 for t in texts])
-    return words, np.searchsorted(starts, begin)
+    between, words, found = _SPACE if marks else _SPACE | _MARKS, [], []
+    cuts = np.unique(np.append(begin[np.searchsorted(begin, np.arange(1, len(data), WINDOW))], begin[-1]) - 1)
+    for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):  # from one space between texts to another
+        part = data[a : b + 1]
+        edges = np.flatnonzero(np.diff(between[part])) + 1
+        starts, ends = edges[::2], edges[1::2]
+        up, down = _window_powers() if len(part) <= 2 * WINDOW else (powers(_STEP, len(part)), powers(_BACK, len(part)))
+        sums = np.cumsum(_LOWER_BYTES[part] * up[: len(part)], dtype=np.uint64)
+        words.append(mix((sums[ends - 1] - sums[starts - 1]) * down[starts]))
+        found.append(a + starts)
+    return np.concatenate([np.zeros(0, np.uint64), *words]), np.searchsorted(np.concatenate([np.zeros(0, np.int64), *found]), begin)
 
 
 def shingle_sets(texts: list[bytes], n: int) -> list[np.ndarray]:

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import pytest
 
 import corpus_pipeline
-from blotter.llm import edits, lines, minhash, passages, vectors
+from blotter.llm import edits, hashing, lines, minhash, passages, vectors
 from blotter.llm.graph import components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -30,6 +30,19 @@ def documents(spark, texts):
     return spark.createDataFrame([(k, x, "other") for k, x in enumerate(texts)], "doc_id long, text string, n string")
 
 
+@pytest.mark.parametrize("window", [3, 20, 50_000])
+def test_word_hashes_do_not_depend_on_windows(window, monkeypatch):
+    monkeypatch.setattr(hashing, "WINDOW", window)
+    hashing._window_powers.cache_clear()
+    found = [b"One two", b"", b" ", b"two,one " * 9, b"x", b"TWO"]
+    each = [hashing.word_hashes([text])[0].tolist() for text in found]
+    words, first = hashing.word_hashes(found)
+    hashing._window_powers.cache_clear()
+    assert [words[a:b].tolist() for a, b in zip(first[:-1], first[1:])] == each
+    assert list(map(len, each)) == [2, 0, 0, 9, 1, 1] and each[0][1] == each[5][0]
+    assert len(hashing.word_hashes([])[0]) == 0
+
+
 @pytest.fixture(scope="module")
 def texts():
     """Made-up texts: unrelated ones, copies, edited copies, and odd ones."""
